@@ -17,10 +17,11 @@ def read_parquet_stream(
 
     `path` is a table folder, or a single Parquet file (read through a glob
     that matches only it, with its folder as the base path).  Files are picked
-    up oldest first; `max_files_per_trigger` bounds each micro-batch.
+    up oldest first, from nested folders too; `max_files_per_trigger` bounds
+    each micro-batch.
     """
     parent, name = path.rstrip("/").rsplit("/", 1)
-    reader = spark.readStream.schema(schema).option("basePath", parent)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{parent}/{name[:-1]}[{name[-1]}]")
