@@ -27,7 +27,12 @@ MONTH_PATTERN = r"^(0[1-9]|1[0-2])/[0-9]{4}\z"
 
 def strip_line_end(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
+def is_blank_line(line: Column) -> Column:
+    """True for an empty line, or one holding only the carriage return."""
+    return (line == "") | (line == "\r")
 
 
 def _unquote(field: Column) -> Column:
@@ -44,9 +49,13 @@ def _unquote(field: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """ARRAY<STRING> of the line's fields, quotes removed; an empty line gives ['']."""
+    """ARRAY<STRING> of the line's fields, quotes removed; an empty line gives [''].
+
+    Lines without a double quote, the common case, are split on commas
+    directly; only quoted lines go through the pattern.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), F.lit(1))
-    return F.transform(raw, _unquote)
+    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ",", -1))
 
 
 def parse_long_cell(cell: Column) -> Column:

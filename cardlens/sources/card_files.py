@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from cardlens.functions.csv_text import (
     csv_fields,
+    is_blank_line,
     parse_int_cell,
     parse_long_cell,
     parse_month_cell,
@@ -66,7 +67,7 @@ def deliveries(lines: DataFrame) -> DataFrame:
     """Per file: `first_arrival`, number of `deliveries` and non-blank `data_lines`
     of the earliest delivery."""
     per_delivery = lines.groupBy("file_name", "arrived_at").agg(
-        F.count_if((F.col("line_no") > 1) & (_text(F.col("line")) != "")).alias("data_lines")
+        F.count_if((F.col("line_no") > 1) & ~is_blank_line(F.col("line"))).alias("data_lines")
     )
     first = per_delivery.groupBy("file_name").agg(
         F.min_by(F.struct("arrived_at", "data_lines"), F.col("arrived_at")).alias("_first"),
@@ -134,7 +135,7 @@ def line_cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     data = (
         lines.where(F.col("line_no") > 1)
         .select("file_name", "line_no", "line", F.col("arrived_at").alias("first_arrival"))
-        .where(_text(F.col("line")) != "")
+        .where(~is_blank_line(F.col("line")))
         .join(layouts.select(*layout_cols), ["file_name", "first_arrival"])
         .withColumn("_fields", csv_fields(_text(F.col("line"))))
     )
