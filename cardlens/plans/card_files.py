@@ -160,3 +160,29 @@ MAX_CARD_BEFORE_YEAR_FROM_FILES_SQL = (
     "SELECT CAST(year(issue_date) AS INTEGER) AS issue_year, max(card_number) AS max_card_number "
     f"FROM ({LOAD_CARD_FILES_SQL}) WHERE year(issue_date) < 2024 GROUP BY 1 ORDER BY 1 DESC"
 )
+
+CARD_FILE_HEADER_REPORT_SQL = """
+WITH d AS (
+  SELECT file_name, arrived_at,
+         count(*) FILTER (WHERE line_no > 1 AND line <> '' AND line <> chr(13)) AS data_lines
+  FROM card_file_lines GROUP BY ALL),
+f AS (
+  SELECT file_name, min(arrived_at) AS first_arrival, CAST(count(*) AS INTEGER) AS deliveries,
+         arg_min(data_lines, arrived_at) AS data_lines
+  FROM d GROUP BY 1),
+h AS (
+  SELECT l.file_name, list_transform(
+           regexp_extract_all(',' || regexp_replace(l.line, '\\r$', ''), ',("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda x: CASE WHEN x LIKE '"%"' AND length(x) >= 2 THEN replace(x[2:-2], '""', '"') ELSE x END) AS header
+  FROM card_file_lines l JOIN f ON l.file_name = f.file_name AND l.arrived_at = f.first_arrival
+  WHERE l.line_no = 1),
+e AS (SELECT """ + "[" + ", ".join(_quoted(h) for h in EXPECTED_HEADERS) + "]" + """ AS expected)
+SELECT f.file_name, CAST(coalesce(len(h.header), 0) AS INTEGER) AS header_fields,
+       list_filter(e.expected, lambda x: NOT list_contains(coalesce(h.header, []), x)) AS missing,
+       list_filter(coalesce(h.header, []), lambda x: NOT list_contains(e.expected, x)) AS extra,
+       len(list_filter(e.expected, lambda x: NOT list_contains(coalesce(h.header, []), x))) = 0
+         AND list_transform(e.expected, lambda x: list_position(h.header, x))
+             = list_sort(list_transform(e.expected, lambda x: list_position(h.header, x))) AS in_order,
+       f.deliveries, f.data_lines
+FROM f LEFT JOIN h USING (file_name) CROSS JOIN e
+"""
