@@ -28,6 +28,7 @@ from cardlens.sources.card_files import (
     parse_card_files,
     rejected_lines,
 )
+from cardlens.sources.card_records import lowercase_columns as lowercase_names
 from cardlens.sources.card_records import read_card_file_lines
 from cardlens.sources.csv_files import inferred_cells, infer_line_types
 
@@ -81,6 +82,20 @@ def csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
     return inferred_cells(cells, infer_line_types(cells))
 
 
+# Headers the in-place rename turns into canonical names; every other column is kept.
+RENAMED_HEADERS = {"Card Number": "card_number", "Issuing Bank": "issuer"}
+
+
+def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The header-named read of the card files with card number and bank renamed in place."""
+    return csv_inferred(spark, folder).withColumnsRenamed(RENAMED_HEADERS)
+
+
+def lowercase_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The header-named read of the card files with every column name lower-cased."""
+    return lowercase_names(csv_inferred(spark, folder))
+
+
 def max_card_before_year_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """From the raw card files, the highest card number of each issue year before 2024."""
     return max_card_before_year_of(load_card_files(spark, folder))

@@ -183,3 +183,14 @@ def test_report_job_matches_the_report_from_files(spark, folder):
     job = [tuple(r) for r in report_job.card_report_job(spark, folder).collect()]
     direct = [tuple(r) for r in card_files.max_card_before_year_from_files(spark, folder).collect()]
     assert job == direct
+
+
+def test_rename_and_lowercase_keep_values(spark, folder):
+    base = card_files.csv_inferred(spark, folder)
+    renamed = card_files.rename_columns(spark, folder)
+    lowered = card_files.lowercase_columns(spark, folder)
+    assert renamed.columns[:4] == ["file_name", "line_no", "card_number", "issuer"]
+    assert renamed.columns[4:] == base.columns[4:]
+    assert lowered.columns == [c.lower() for c in base.columns]
+    assert "card holder's name" in lowered.columns and "cvv/cvv2" in lowered.columns
+    assert sorted(map(tuple, renamed.collect()), key=str) == sorted(map(tuple, base.collect()), key=str)
