@@ -9,7 +9,6 @@ the same parse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardlens.outputs import run_dir
 from cardlens.plans.reports import max_card_before_year_of
@@ -26,7 +25,6 @@ from cardlens.sources.card_files import (
     line_cells,
     outcome_table,
     parse_card_files,
-    rejected_lines,
 )
 from cardlens.sources.card_records import lowercase_columns as lowercase_names
 from cardlens.sources.card_records import read_card_file_lines

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from cardlens.functions import (
     card_body,
     card_label,
@@ -87,4 +85,3 @@ def test_scalar_columns_stay_in_the_jvm(spark):
     df = edge(spark).select(card_label(), parse_month(format_month("issue_date")), validity_days())
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None

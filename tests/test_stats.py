@@ -1,8 +1,6 @@
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from cardlens.functions import issue_year
 from cardlens.operators.stats import (
     approx_quantiles,
@@ -86,4 +84,3 @@ def test_describe_numeric(spark):
     assert math.isclose(got["stddev"][0], math.sqrt(((1 - 7 / 3) ** 2 + (2 - 7 / 3) ** 2 + (4 - 7 / 3) ** 2) / 2))
     assert got["stddev"][1] is None
     assert got["min"] == (1.0, 5.0) and got["max"] == (4.0, 5.0)
-    assert F is not None
