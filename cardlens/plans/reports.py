@@ -277,3 +277,44 @@ CARD_MASTER_UPSERT_SQL = (
     + ", ".join(f"{c} DESC NULLS LAST" for c in CARD_COLUMNS if c != "card_number")
     + ") = 1"
 )
+
+
+def validity_summary_by_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Per card network and product: records, shortest / longest / mean validity, reversed cards."""
+    return validity_summary(read_card_records(spark, folder), F.col("network"), validity_days())
+
+
+VALIDITY_SUMMARY_BY_NETWORK_SQL = (
+    "SELECT network, count(*) AS records, CAST(min(v) AS INTEGER) AS min_validity, "
+    "CAST(max(v) AS INTEGER) AS max_validity, avg(v) AS avg_validity, "
+    "count(*) FILTER (WHERE v < 0) AS reversed FROM "
+    "(SELECT network, date_diff('day', issue_date, expiry_date) AS v FROM card_records) GROUP BY 1"
+)
+
+
+def issuer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Issuer texts grouped by their trimmed, lower-cased form, where a form has several spellings.
+
+    Columns: issuer_key, variants (the distinct spellings, sorted), records.
+    Counting happens per (key, spelling) first, so a bank with many records
+    costs one partial row per task and spelling.
+    """
+    issuers = read_card_records(spark, folder).where(F.col("issuer").isNotNull())
+    per_spelling = issuers.groupBy(
+        F.lower(F.trim("issuer")).alias("issuer_key"), F.col("issuer")
+    ).agg(F.count(F.lit(1)).alias("records"))
+    return (
+        per_spelling.groupBy("issuer_key")
+        .agg(
+            F.array_sort(F.collect_list("issuer")).alias("variants"),
+            F.sum("records").alias("records"),
+        )
+        .where(F.size("variants") > 1)
+    )
+
+
+ISSUER_NAME_VARIANTS_SQL = (
+    "SELECT issuer_key, list_sort(list(DISTINCT issuer)) AS variants, count(*) AS records "
+    "FROM (SELECT lower(trim(issuer)) AS issuer_key, issuer FROM card_records WHERE issuer IS NOT NULL) "
+    "GROUP BY 1 HAVING count(DISTINCT issuer) > 1"
+)

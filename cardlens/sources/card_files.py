@@ -19,7 +19,7 @@ loaded, or quarantined with a reason ('header', 'field_count' or 'value').
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,10 +59,6 @@ def _pos(column: str) -> str:
     return f"pos_{column}"
 
 
-def _text(line: Column) -> Column:
-    return strip_line_end(line)
-
-
 def deliveries(lines: DataFrame) -> DataFrame:
     """Per file: `first_arrival`, number of `deliveries` and non-blank `data_lines`
     of the earliest delivery."""
@@ -92,7 +88,7 @@ def header_layouts(lines: DataFrame, per_file: DataFrame | None = None) -> DataF
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name",
         F.col("arrived_at").alias("first_arrival"),
-        csv_fields(_text(F.col("line"))).alias("header"),
+        csv_fields(strip_line_end(F.col("line"))).alias("header"),
     )
     layout = per_file.join(headers, ["file_name", "first_arrival"], "left")
     positions = [
@@ -137,7 +133,7 @@ def line_cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         .select("file_name", "line_no", "line", F.col("arrived_at").alias("first_arrival"))
         .where(~is_blank_line(F.col("line")))
         .join(layouts.select(*layout_cols), ["file_name", "first_arrival"])
-        .withColumn("_fields", csv_fields(_text(F.col("line"))))
+        .withColumn("_fields", csv_fields(strip_line_end(F.col("line"))))
     )
     n = F.size("_fields")
     header_ok = F.lit(True)

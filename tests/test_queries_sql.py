@@ -27,6 +27,8 @@ CASES = {
     "describe_cards": (cards.describe_cards, cards.DESCRIBE_CARDS_SQL),
     "dedupe_card_records": (cards.dedupe_card_records, cards.DEDUPE_CARD_RECORDS_SQL),
     "validity_summary_by_year": (reports.validity_summary_by_year, reports.VALIDITY_SUMMARY_BY_YEAR_SQL),
+    "validity_summary_by_network": (reports.validity_summary_by_network, reports.VALIDITY_SUMMARY_BY_NETWORK_SQL),
+    "issuer_name_variants": (reports.issuer_name_variants, reports.ISSUER_NAME_VARIANTS_SQL),
     "limit_median_mode": (reports.limit_median_mode, reports.LIMIT_MEDIAN_MODE_SQL),
     "limit_median_mode_by_year": (reports.limit_median_mode_by_year, reports.LIMIT_MEDIAN_MODE_BY_YEAR_SQL),
     "limit_median_mode_by_issuer": (reports.limit_median_mode_by_issuer, reports.LIMIT_MEDIAN_MODE_BY_ISSUER_SQL),
