@@ -77,6 +77,18 @@ def deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_layout(layout: DataFrame) -> DataFrame:
+    positions = [
+        F.coalesce(F.array_position("header", h).cast("int"), F.lit(0)).alias(_pos(c))
+        for h, c in CSV_HEADERS.items()
+    ]
+    return layout.select(
+        "*",
+        F.coalesce(F.size("header"), F.lit(0)).cast("int").alias("header_fields"),
+        *positions,
+    )
+
+
 def header_layouts(lines: DataFrame, per_file: DataFrame | None = None) -> DataFrame:
     """Per file: its header fields and the 1-based position of each card column.
 
@@ -90,15 +102,17 @@ def header_layouts(lines: DataFrame, per_file: DataFrame | None = None) -> DataF
         F.col("arrived_at").alias("first_arrival"),
         csv_fields(strip_line_end(F.col("line"))).alias("header"),
     )
-    layout = per_file.join(headers, ["file_name", "first_arrival"], "left")
-    positions = [
-        F.coalesce(F.array_position("header", h).cast("int"), F.lit(0)).alias(_pos(c))
-        for h, c in CSV_HEADERS.items()
-    ]
-    return layout.select(
-        "*",
-        F.coalesce(F.size("header"), F.lit(0)).cast("int").alias("header_fields"),
-        *positions,
+    return _with_layout(per_file.join(headers, ["file_name", "first_arrival"], "left"))
+
+
+def layouts_from_headers(heads: DataFrame) -> DataFrame:
+    """Layouts from one row per file: file_name, first_arrival and its header line (or NULL)."""
+    return _with_layout(
+        heads.select(
+            "file_name",
+            "first_arrival",
+            csv_fields(strip_line_end(F.col("line"))).alias("header"),
+        )
     )
 
 
@@ -239,18 +253,6 @@ OUTCOME_SCHEMA = T.StructType(
 LOADED_COLUMNS = ["file_name", "line_no", *CARD_COLUMNS]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
-# Per-file layout kept by incremental loads: enough to parse later lines of a file.
-LAYOUT_COLUMNS = ["file_name", "first_arrival", "header_fields"] + [_pos(c) for c in CARD_COLUMNS]
-LAYOUT_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("first_arrival", T.TimestampType()),
-        T.StructField("header_fields", T.IntegerType()),
-    ]
-    + [T.StructField(_pos(c), T.IntegerType()) for c in CARD_COLUMNS]
-)
-
-
 def outcome_side(outcomes: DataFrame, outcome: str) -> DataFrame:
     """Loaded rows (`outcome="loaded"`) or the quarantine (`"rejected"`) of an outcome table."""
     cols = LOADED_COLUMNS if outcome == "loaded" else QUARANTINE_COLUMNS

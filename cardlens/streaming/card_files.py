@@ -1,48 +1,76 @@
 """Loading delivered card files continuously.
 
-Deliveries arrive as Parquet files of lines (the card_file_lines layout).
-Every micro-batch is parsed exactly like the batch load, with one addition:
-the layouts of files loaded by earlier batches are kept in the job's output
-(`files`), so a later delivery of an already loaded file name is ignored, and
-later lines of a delivery that began in an earlier batch are still parsed with
-its header.  Loaded rows and quarantined lines go to one outcome table, as in
-the batch load.
+Deliveries arrive as Parquet files of lines (the card_file_lines layout).  The
+streaming query keeps, in Spark's state store, one row per file name: its
+earliest arrival and the header line of that delivery.  It runs as an update-
+mode aggregation unioned with the raw lines, so each micro-batch receives its
+lines together with the current first arrival and header of every file they
+belong to.  Lines of any later delivery of a file name are dropped; lines of
+an earliest delivery that continues from an earlier micro-batch are parsed
+with the header kept in state.  Parsing is the batch load's (same rules, same
+outcome table), and each micro-batch is written through a `BatchLog`, so a
+replayed batch is written once.
+
+The state grows by one small row per file name and each micro-batch touches
+only its own files; on a cluster, the RocksDB state store provider keeps it
+off the heap.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlens.outputs import BatchLog
 from cardlens.schema import CARD_FILE_LINES_SCHEMA
 from cardlens.sources.card_files import (
-    LAYOUT_COLUMNS,
-    LAYOUT_SCHEMA,
     OUTCOME_SCHEMA,
-    deliveries,
-    header_layouts,
+    layouts_from_headers,
     outcome_side,
     outcome_table,
     parse_lines,
 )
 from cardlens.streaming.sources import read_parquet_stream
 
+FILE_ROW = "file"
+LINE_ROW = "line"
+
+
+def files_and_lines(lines: DataFrame) -> DataFrame:
+    """The line stream plus, per file name, its earliest arrival and header line.
+
+    Rows carry `kind`: FILE_ROW rows hold (file_name, arrived_at = earliest
+    arrival so far, line = that delivery's line 1 or NULL); LINE_ROW rows are
+    the input lines.  In update mode a file row is emitted in every
+    micro-batch that holds lines of that file.
+    """
+    files = lines.groupBy("file_name").agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.min_by(F.when(F.col("line_no") == 1, F.col("line")), F.struct("arrived_at", "line_no")).alias(
+            "line"
+        ),
+    )
+    return files.select(
+        F.lit(FILE_ROW).alias("kind"), "file_name", "arrived_at", F.lit(1).alias("line_no"), "line"
+    ).unionByName(lines.select(F.lit(LINE_ROW).alias("kind"), "file_name", "arrived_at", "line_no", "line"))
+
 
 def load_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> bool:
-    """Parse one micro-batch of lines and commit it; False if already committed."""
+    """Parse one micro-batch of `files_and_lines` rows and commit it.
+
+    Returns False, writing nothing, if the batch was already committed.
+    """
     if log.is_committed(batch_id):
         return False
     batch = batch.persist()
     try:
-        known = log.read("files", LAYOUT_SCHEMA)
-        per_file = deliveries(batch)
-        new_files = per_file.join(known.select("file_name"), "file_name", "left_anti")
-        new_layouts = header_layouts(batch, new_files).select(*LAYOUT_COLUMNS)
-        seen_layouts = known.join(per_file.select("file_name"), "file_name", "left_semi")
-        layouts = seen_layouts.unionByName(new_layouts)
-        outcomes = outcome_table(parse_lines(batch, layouts))
-        return log.write(batch_id, {"lines": outcomes, "files": new_layouts}, partition_by=["outcome"])
+        heads = batch.where(F.col("kind") == FILE_ROW).select(
+            "file_name", F.col("arrived_at").alias("first_arrival"), "line"
+        )
+        lines = batch.where(F.col("kind") == LINE_ROW).drop("kind")
+        outcomes = outcome_table(parse_lines(lines, layouts_from_headers(heads)))
+        return log.write(batch_id, {"lines": outcomes}, partition_by=["outcome"])
     finally:
         batch.unpersist()
 
@@ -63,11 +91,14 @@ def start_card_file_load(
     runs on `processing_time` triggers until stopped.
     """
     log = BatchLog(spark, out_root)
-    stream = read_parquet_stream(
+    lines = read_parquet_stream(
         spark, source, CARD_FILE_LINES_SCHEMA, max_files_per_trigger=max_files_per_trigger
     )
-    writer = stream.writeStream.foreachBatch(lambda df, bid: load_batch(log, df, bid)).option(
-        "checkpointLocation", checkpoint
+    writer = (
+        files_and_lines(lines)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: load_batch(log, df, bid))
+        .option("checkpointLocation", checkpoint)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -79,8 +110,3 @@ def start_card_file_load(
 def read_streamed_outcomes(spark: SparkSession, out_root: str, outcome: str) -> DataFrame:
     """Loaded rows or quarantined lines of every committed micro-batch."""
     return outcome_side(BatchLog(spark, out_root).read("lines", OUTCOME_SCHEMA), outcome)
-
-
-def loaded_file_names(spark: SparkSession, out_root: str) -> DataFrame:
-    """File names loaded so far with their first arrival."""
-    return BatchLog(spark, out_root).read("files", LAYOUT_SCHEMA).select("file_name", "first_arrival")

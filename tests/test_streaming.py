@@ -114,3 +114,23 @@ def test_stream_aggregates_equal_batch_results_across_restarts(spark, data_root,
     got_e = rows(read_snapshot(spark, out_e, EXTREMES_SCHEMA))
     assert sorted(got_e, key=_key) == sorted(want_e, key=_key)
     assert rows(read_snapshot(spark, out_m, LIMIT_STATS_SCHEMA)) == rows(median_mode(records, "credit_limit"))
+
+
+def test_delivery_split_over_two_micro_batches_uses_the_header_from_state(spark, scratch):
+    lines = made_up_lines(spark)
+    expected = sorted(rows(loaded_rows(parse_card_files(lines))), key=_key)
+    # The first delivery of a.csv lands in two pieces: lines 1-4, then the rest.
+    piece = (
+        F.when((F.col("file_name") == "a.csv") & (F.col("line_no") > 4), F.lit("a2"))
+        .otherwise(F.concat_ws("@", "file_name", F.col("arrived_at").cast("string")))
+    )
+    staged = lines.withColumn("piece", piece).withColumn(
+        "o", F.when(F.col("piece") == "a2", F.col("arrived_at") + F.expr("INTERVAL 1 SECOND")).otherwise(F.col("arrived_at"))
+    )
+    landing = f"{scratch}/landing"
+    assert stage_in_order(staged, landing, "o", "piece") == 5
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    q = start_card_file_load(spark, landing, out, ck, max_files_per_trigger=1)
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 5
+    assert sorted(rows(read_streamed_outcomes(spark, out, "loaded")), key=_key) == expected
