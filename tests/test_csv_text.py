@@ -60,3 +60,31 @@ def test_text_and_month_cells(spark):
     got = rows(df.select(parse_text_cell(F.col("c")), parse_month_cell(F.col("c"))))
     assert [g[0] for g in got] == [" Bank ", None, "02/2024", "2/2024"]
     assert [str(g[1]) for g in got] == ["None", "None", "2024-02-01", "None"]
+
+
+def test_fields_round_trip_through_csv_encoding(spark):
+    import csv
+    import io
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list('ab ,"\'é1/') + ["Ñ", "-"])
+    field = st.text(alphabet=alphabet, max_size=8)
+    records = st.lists(st.lists(field, min_size=1, max_size=6), min_size=1, max_size=40)
+
+    @settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(records)
+    def check(batch):
+        encoded = []
+        for fields in batch:
+            out = io.StringIO()
+            csv.writer(out, lineterminator="").writerow(fields)
+            encoded.append(out.getvalue())
+        df = spark.createDataFrame([(i, line) for i, line in enumerate(encoded)], "i int, line string")
+        got = {r[0]: r[1] for r in df.select("i", csv_fields(strip_line_end(F.col("line")))).collect()}
+        for i, fields in enumerate(batch):
+            # A lone empty field is written as "" by the csv module and reads back as one empty field.
+            assert got[i] == fields, (encoded[i], got[i], fields)
+
+    check()

@@ -1,4 +1,4 @@
-"""Each query with reference SQL, compared with DuckDB over the same tables."""
+"""Each query that has DuckDB SQL, compared with DuckDB over the same tables."""
 
 import datetime as dt
 import math
