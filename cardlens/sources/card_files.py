@@ -65,15 +65,11 @@ def deliveries(lines: DataFrame) -> DataFrame:
     per_delivery = lines.groupBy("file_name", "arrived_at").agg(
         F.count_if((F.col("line_no") > 1) & ~is_blank_line(F.col("line"))).alias("data_lines")
     )
-    first = per_delivery.groupBy("file_name").agg(
-        F.min_by(F.struct("arrived_at", "data_lines"), F.col("arrived_at")).alias("_first"),
+    # Fixed-width buffers only, so this stays a hash aggregate.
+    return per_delivery.groupBy("file_name").agg(
+        F.min("arrived_at").alias("first_arrival"),
         F.count(F.lit(1)).cast("int").alias("deliveries"),
-    )
-    return first.select(
-        "file_name",
-        F.col("_first.arrived_at").alias("first_arrival"),
-        "deliveries",
-        F.col("_first.data_lines").alias("data_lines"),
+        F.min_by("data_lines", "arrived_at").alias("data_lines"),
     )
 
 
