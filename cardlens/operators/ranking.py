@@ -86,6 +86,8 @@ def rank_within_groups(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The input position breaks ties, so even a run of identical rows can be
+    # split over tasks; a recomputed scan task yields the same positions.
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order) + [F.col("_tie")]
     positioned = (
         df.withColumn("_tie", F.monotonically_increasing_id())
