@@ -23,9 +23,6 @@ from cardlens.plans.reports import max_card_before_year_of
 from cardlens.schema import CARD_COLUMNS
 from cardlens.sources.card_records import read_card_file_lines
 
-REPORTS = ("schema", "validity", "limit_stats", "max_card_before_year", "min_card_by_year", "lowest_card_per_year")
-
-
 def run_card_report_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Run the job over `lines`; returns the path of every table it wrote."""
     out = out_dir.rstrip("/")
