@@ -26,7 +26,15 @@ from pyspark.sql import types as T
 
 def work_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a private one only for local runs."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # sessions without a local SparkContext only expose the SQL conf
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        return configured.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
