@@ -55,10 +55,12 @@ def _fits(cell, check):
 
 
 def infer_line_types(cells: DataFrame) -> dict[str, str]:
-    """Type of each `cell_<column>` of `cells`: int, bigint, double, date or string.
+    """Type of each `cell_<column>` of `cells`: int, bigint, decimal(p,0), double, date or string.
 
-    A column is the narrowest type every non-empty cell fits; a column with no
-    values is string.  Runs one aggregation and returns one row to the driver.
+    A column is the narrowest type every non-empty cell fits, in that order;
+    whole numbers too long for bigint become a decimal wide enough for the
+    longest.  A column with no values is string.  Runs one aggregation and
+    returns one row to the driver.
     """
     columns = list(CSV_HEADERS.values())
     aggs = []
@@ -68,6 +70,8 @@ def infer_line_types(cells: DataFrame) -> dict[str, str]:
             F.count(F.when(cell != "", 1)).alias(f"{c}__n"),
             _fits(cell, cell.rlike(_INT) & cell.try_cast("int").isNotNull()).alias(f"{c}__int"),
             _fits(cell, cell.rlike(_INT) & cell.try_cast("bigint").isNotNull()).alias(f"{c}__bigint"),
+            _fits(cell, cell.rlike(_INT)).alias(f"{c}__integer"),
+            F.max(F.when(cell.rlike(_INT), F.length(F.regexp_replace(cell, "^[+-]", "")))).alias(f"{c}__digits"),
             _fits(cell, cell.try_cast("double").isNotNull()).alias(f"{c}__double"),
             _fits(cell, cell.rlike(MONTH_PATTERN)).alias(f"{c}__date"),
         ]
@@ -77,6 +81,9 @@ def infer_line_types(cells: DataFrame) -> dict[str, str]:
         if not row[f"{c}__n"]:
             types[c] = "string"
             continue
+        if not row[f"{c}__bigint"] and row[f"{c}__integer"] and row[f"{c}__digits"] <= 38:
+            types[c] = f"decimal({row[f'{c}__digits']},0)"
+            continue
         types[c] = next(
             (t for t in ("int", "bigint", "double", "date") if row[f"{c}__{t}"]), "string"
         )

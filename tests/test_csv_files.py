@@ -55,3 +55,40 @@ def test_declared_schema_refuses_another_header_order(spark, scratch):
     path = write(scratch, "cards.csv", [swapped, GOOD[0]])
     with pytest.raises((AnalysisException, PySparkException, Exception)):
         read_csv_declared(spark, path).collect()
+
+
+def test_line_type_inference_ladder(spark):
+    from cardlens.schema import CARD_COLUMNS
+    from cardlens.sources.csv_files import infer_line_types, inferred_cells
+
+    samples = {
+        "card_number": ["12345678901234567890", "42", ""],  # too long for bigint
+        "issuer": ["Bank 1", "", None],
+        "network": ["", "", None],  # no values at all
+        "holder": ["2020-01", "x", ""],
+        "security_code": ["007", "-5", ""],
+        "issue_date": ["01/2020", "12/1999", ""],
+        "expiry_date": ["01/2020", "13/2020", ""],
+        "billing_day": ["5", "3000000000", ""],
+        "pin": ["0042", "1", None],
+        "credit_limit": ["2500.00", "1000", ""],
+    }
+    data = [tuple(["f", i + 2] + [samples[c][i] for c in CARD_COLUMNS]) for i in range(3)]
+    schema = "file_name string, line_no int, " + ", ".join(f"cell_{c} string" for c in CARD_COLUMNS)
+    cells = spark.createDataFrame(data, schema)
+    types = infer_line_types(cells)
+    assert types == {
+        "card_number": "decimal(20,0)",
+        "issuer": "string",
+        "network": "string",
+        "holder": "string",
+        "security_code": "int",
+        "issue_date": "date",
+        "expiry_date": "string",
+        "billing_day": "bigint",
+        "pin": "int",
+        "credit_limit": "double",
+    }
+    first = inferred_cells(cells, types).orderBy("line_no").first()
+    assert str(first["Card Number"]) == "12345678901234567890"
+    assert first["Issue Date"] == D(2020, 1, 1) and first["Credit Limit"] == 2500.0
