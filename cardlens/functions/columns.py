@@ -14,6 +14,9 @@ from cardlens.functions.csv_text import parse_month_cell
 
 ColumnOrName = Column | str
 
+# Suffix appended to the text of a card's tenth in the card label.
+LABEL_SUFFIX = "Plastico"
+
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -50,7 +53,7 @@ def card_body(card_number: ColumnOrName = "card_number") -> Column:
     return F.call_function("div", _col(card_number), F.lit(10).cast("bigint"))
 
 
-def card_label(card_number: ColumnOrName = "card_number", suffix: str = "Plastico") -> Column:
+def card_label(card_number: ColumnOrName = "card_number", suffix: str = LABEL_SUFFIX) -> Column:
     """Text of `card_tenth` followed directly by `suffix`; NULL for a NULL number."""
     return F.concat(card_tenth(card_number).cast("string"), F.lit(suffix))
 

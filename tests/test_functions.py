@@ -15,7 +15,7 @@ from tests.conftest import rows
 
 D = dt.date
 
-# Edge rows: leap month, reversed dates, NULLs, a number above 2^53 and zero.
+# Made-up edge rows: leap month, reversed dates, NULLs, a number above 2^53 and zero.
 EDGE = [
     (1, 900, D(2020, 2, 1), D(2020, 3, 1), 10),
     (2, 800, D(2020, 6, 1), D(2020, 5, 1), 10),
@@ -55,6 +55,7 @@ def test_card_body_truncates_toward_zero(spark):
 
 
 def test_card_label_uses_shortest_scientific_text(spark):
+    # Made-up card numbers.
     df = spark.createDataFrame([(9000000000000011,), (123,), (None,)], "card_number bigint")
     got = [r[0] for r in rows(df.select(card_label()))]
     assert got == ["9.000000000000011E14Plastico", "12.3Plastico", None]

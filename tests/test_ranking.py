@@ -13,6 +13,7 @@ D = dt.date
 
 
 def golden(spark):
+    # Made-up card numbers, as in the original program's own test.
     data = [
         (D(2020, 1, 31), 4984498449844984),
         (D(2021, 2, 28), 5067506750675067),
