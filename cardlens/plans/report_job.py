@@ -11,6 +11,8 @@ card table, so the parse runs once.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,14 @@ from cardlens.plans.reports import max_card_before_year_of
 from cardlens.schema import CARD_COLUMNS
 from cardlens.sources.card_records import read_card_file_lines
 
+log = logging.getLogger(__name__)
+
 def run_card_report_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Run the job over `lines`; returns the path of every table it wrote."""
     out = out_dir.rstrip("/")
     load = write_card_load(lines, out)
     cards = read_card_load(spark, load, "loaded").select(*CARD_COLUMNS)
+    log.info("loaded card table schema:\n%s", cards.schema.treeString())
     schema = spark.createDataFrame(
         [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(cards.schema.fields)],
         "position int, column_name string, data_type string",
