@@ -7,9 +7,12 @@ mode aggregation unioned with the raw lines, so each micro-batch receives its
 lines together with the current first arrival and header of every file they
 belong to.  Lines of any later delivery of a file name are dropped; lines of
 an earliest delivery that continues from an earlier micro-batch are parsed
-with the header kept in state.  Parsing is the batch load's (same rules, same
-outcome table), and each micro-batch is written through a `BatchLog`, so a
-replayed batch is written once.
+with the header kept in state.  Data lines of an earliest delivery that land
+before its header line wait in a `pending` output and are parsed in the
+micro-batch that brings the header; until then the quarantine reports them
+with reason 'header', as the batch load would.  Parsing is the batch load's
+(same rules, same outcome table), and each micro-batch is written through a
+`BatchLog`, so a replayed batch is written once.
 
 The state grows by one small row per file name and each micro-batch touches
 only its own files; on a cluster, the RocksDB state store provider keeps it
@@ -20,12 +23,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlens.outputs import BatchLog
 from cardlens.schema import CARD_FILE_LINES_SCHEMA
+from cardlens.functions.csv_text import is_blank_line
 from cardlens.sources.card_files import (
     OUTCOME_SCHEMA,
+    REASON_HEADER,
     layouts_from_headers,
     outcome_side,
     outcome_table,
@@ -36,6 +42,16 @@ from cardlens.streaming.sources import read_parquet_stream
 FILE_ROW = "file"
 LINE_ROW = "line"
 
+# Lines waiting for their delivery's header.
+PENDING_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 
 def files_and_lines(lines: DataFrame) -> DataFrame:
     """The line stream plus, per file name, its earliest arrival and header line.
@@ -68,9 +84,30 @@ def load_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> bool:
         heads = batch.where(F.col("kind") == FILE_ROW).select(
             "file_name", F.col("arrived_at").alias("first_arrival"), "line"
         )
-        lines = batch.where(F.col("kind") == LINE_ROW).drop("kind")
-        outcomes = outcome_table(parse_lines(lines, layouts_from_headers(heads)))
-        return log.write(batch_id, {"lines": outcomes}, partition_by=["outcome"])
+        lines = batch.where(F.col("kind") == LINE_ROW).select(*PENDING_SCHEMA.fieldNames())
+        ready = heads.where(F.col("line").isNotNull())
+        waiting = heads.where(F.col("line").isNull()).select("file_name", "first_arrival")
+        earliest = ["file_name", F.col("arrived_at").alias("first_arrival")]
+        # Files whose header line is in this batch take back their waiting lines.
+        header_here = (
+            lines.where(F.col("line_no") == 1)
+            .select(*earliest)
+            .join(ready.select("file_name", "first_arrival"), ["file_name", "first_arrival"], "left_semi")
+        )
+        released = (
+            log.read("pending", PENDING_SCHEMA)
+            .withColumn("first_arrival", F.col("arrived_at"))
+            .join(header_here, ["file_name", "first_arrival"], "left_semi")
+            .drop("first_arrival")
+        )
+        held = (
+            lines.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
+            .withColumn("first_arrival", F.col("arrived_at"))
+            .join(waiting, ["file_name", "first_arrival"], "left_semi")
+            .drop("first_arrival")
+        )
+        outcomes = outcome_table(parse_lines(lines.unionByName(released), layouts_from_headers(ready)))
+        return log.write(batch_id, {"lines": outcomes, "pending": held}, partition_by=["outcome"])
     finally:
         batch.unpersist()
 
@@ -108,5 +145,17 @@ def start_card_file_load(
 
 
 def read_streamed_outcomes(spark: SparkSession, out_root: str, outcome: str) -> DataFrame:
-    """Loaded rows or quarantined lines of every committed micro-batch."""
-    return outcome_side(BatchLog(spark, out_root).read("lines", OUTCOME_SCHEMA), outcome)
+    """Loaded rows or quarantined lines of every committed micro-batch.
+
+    The quarantine includes lines still waiting for their header, with
+    reason 'header'.
+    """
+    log = BatchLog(spark, out_root)
+    outcomes = log.read("lines", OUTCOME_SCHEMA)
+    side = outcome_side(outcomes, outcome)
+    if outcome != "rejected":
+        return side
+    waiting = log.read("pending", PENDING_SCHEMA).join(
+        outcomes.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"
+    )
+    return side.unionByName(waiting.select("file_name", "line_no", "line", F.lit(REASON_HEADER).alias("reason")))

@@ -134,3 +134,39 @@ def test_delivery_split_over_two_micro_batches_uses_the_header_from_state(spark,
     q.awaitTermination()
     assert len(q.recentProgress) >= 5
     assert sorted(rows(read_streamed_outcomes(spark, out, "loaded")), key=_key) == expected
+
+
+def test_lines_landing_before_their_header_wait_for_it(spark, scratch):
+    lines = made_up_lines(spark)
+    parsed = parse_card_files(lines)
+    expected = sorted(rows(loaded_rows(parsed)), key=_key)
+    # b.csv's data lines land first, its header one micro-batch later.
+    piece = (
+        F.when((F.col("file_name") == "b.csv") & (F.col("line_no") > 1), F.lit("b-data"))
+        .otherwise(F.concat_ws("@", "file_name", F.col("arrived_at").cast("string")))
+    )
+    order = F.when(F.col("piece") == "b-data", F.col("arrived_at") - F.expr("INTERVAL 1 SECOND")).otherwise(
+        F.col("arrived_at")
+    )
+    staged = lines.withColumn("piece", piece).withColumn("o", order)
+    landing = f"{scratch}/landing"
+    assert stage_in_order(staged, landing, "o", "piece") == 5
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    start_card_file_load(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
+    assert sorted(rows(read_streamed_outcomes(spark, out, "loaded")), key=_key) == expected
+    want_rejected = sorted(rows(parsed.where("reason is not null").select("file_name", "line_no", "line", "reason")), key=_key)
+    assert sorted(rows(read_streamed_outcomes(spark, out, "rejected")), key=_key) == want_rejected
+
+
+def test_lines_whose_header_never_lands_are_quarantined(spark, scratch):
+    lines = made_up_lines(spark).where(~((F.col("file_name") == "b.csv") & (F.col("line_no") == 1)))
+    parsed = parse_card_files(lines)
+    landing = f"{scratch}/landing"
+    staged = lines.withColumn("piece", F.concat_ws("@", "file_name", F.col("arrived_at").cast("string")))
+    stage_in_order(staged, landing, "arrived_at", "piece")
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    start_card_file_load(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
+    want = sorted(rows(parsed.where("reason is not null").select("file_name", "line_no", "line", "reason")), key=_key)
+    got = sorted(rows(read_streamed_outcomes(spark, out, "rejected")), key=_key)
+    assert got == want
+    assert any(r[0] == "b.csv" and r[3] == "header" for r in got)
