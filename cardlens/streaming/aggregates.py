@@ -18,7 +18,7 @@ from cardlens.functions.columns import issue_year
 from cardlens.operators.stats import median_mode_from_histogram
 from cardlens.outputs import BatchLog
 from cardlens.schema import CARD_RECORDS_SCHEMA
-from cardlens.streaming.sources import read_parquet_stream
+from cardlens.streaming.sources import DEFAULT_MAX_FILES_PER_TRIGGER, read_parquet_stream
 
 EXTREMES_SCHEMA = T.StructType(
     [
@@ -56,7 +56,7 @@ def start_year_extremes(
     out_root: str,
     checkpoint: str,
     *,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -78,7 +78,7 @@ def start_limit_median_mode(
     out_root: str,
     checkpoint: str,
     *,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:

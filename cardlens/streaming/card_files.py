@@ -37,7 +37,7 @@ from cardlens.sources.card_files import (
     outcome_table,
     parse_lines,
 )
-from cardlens.streaming.sources import read_parquet_stream
+from cardlens.streaming.sources import DEFAULT_MAX_FILES_PER_TRIGGER, read_parquet_stream
 
 FILE_ROW = "file"
 LINE_ROW = "line"
@@ -118,7 +118,7 @@ def start_card_file_load(
     out_root: str,
     checkpoint: str,
     *,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:

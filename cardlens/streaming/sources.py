@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Default bound on input files per micro-batch: keeps a persisted micro-batch
+# and the state update of one trigger bounded however large the folder is.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+
 
 def read_parquet_stream(
     spark: SparkSession,
