@@ -115,10 +115,21 @@ class BatchLog:
         return True
 
     def read(self, name: str, schema: T.StructType, latest_only: bool = False) -> DataFrame:
-        """Rows of output `name` from committed attempts (only the newest batch if asked)."""
-        commits = self.commits().select("batch_id", "attempt")
+        """Rows of output `name` from committed attempts (only the newest batch if asked).
+
+        The newest batch is read from its own folder, named by the commit
+        table, so no other batch folder is listed.
+        """
         if latest_only:
-            commits = commits.join(commits.agg(F.max("batch_id").alias("batch_id")), "batch_id")
+            newest = self.commits().orderBy(F.col("batch_id").desc()).select("batch_id", "attempt").first()
+            if newest is None:
+                return self.spark.createDataFrame([], schema)
+            path = f"{self.root}/{name}/batch_id={newest['batch_id']}/attempt={newest['attempt']}"
+            try:
+                return self.spark.read.schema(schema).parquet(path)
+            except AnalysisException:
+                return self.spark.createDataFrame([], schema)
+        commits = self.commits().select("batch_id", "attempt")
         full = T.StructType(
             schema.fields
             + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
