@@ -60,20 +60,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(work_dir(spark))
 
 
-_COMMIT_SCHEMA = T.StructType(
+# One commit row per batch, stored under commits/batch_id=<n>/.
+_COMMIT_ROW_SCHEMA = T.StructType(
     [
-        T.StructField("batch_id", T.LongType(), False),
         T.StructField("attempt", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
     ]
 )
+_COMMIT_SCHEMA = T.StructType(
+    _COMMIT_ROW_SCHEMA.fields + [T.StructField("batch_id", T.LongType(), False)]
+)
 
 
 class BatchLog:
     """Named outputs written once per batch id under `root`, with a commit table.
 
     Layout: `root/<output>/batch_id=<n>/attempt=<a>/part-*` for data and
-    `root/commits/` for one row per committed batch.
+    `root/commits/batch_id=<n>/` for the row that commits batch n.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -86,12 +89,23 @@ class BatchLog:
 
     def commits(self) -> DataFrame:
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path)
+            return (
+                self.spark.read.schema(_COMMIT_SCHEMA)
+                .option("basePath", self._commits_path)
+                .parquet(self._commits_path)
+            )
         except AnalysisException:
             return self.spark.createDataFrame([], _COMMIT_SCHEMA)
 
     def is_committed(self, batch_id: int) -> bool:
-        return bool(self.commits().where(F.col("batch_id") == batch_id).limit(1).count())
+        """Whether `batch_id` is committed; reads only that batch's commit folder."""
+        try:
+            rows = self.spark.read.schema(_COMMIT_ROW_SCHEMA).parquet(
+                f"{self._commits_path}/batch_id={batch_id}"
+            )
+        except AnalysisException:
+            return False
+        return bool(rows.limit(1).count())
 
     def last_committed(self) -> int | None:
         row = self.commits().agg(F.max("batch_id").alias("b")).first()
@@ -108,10 +122,10 @@ class BatchLog:
             if cols:
                 writer = writer.partitionBy(*cols)
             writer.parquet(f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}")
-        commit = self.spark.createDataFrame(
-            [(int(batch_id), attempt)], "batch_id bigint, attempt string"
-        ).select("batch_id", "attempt", F.current_timestamp().alias("committed_at"))
-        commit.coalesce(1).write.mode("append").parquet(self._commits_path)
+        commit = self.spark.createDataFrame([(attempt,)], "attempt string").select(
+            "attempt", F.current_timestamp().alias("committed_at")
+        )
+        commit.coalesce(1).write.mode("append").parquet(f"{self._commits_path}/batch_id={batch_id}")
         return True
 
     def read(self, name: str, schema: T.StructType, latest_only: bool = False) -> DataFrame:
