@@ -41,3 +41,36 @@ def test_work_folders_come_from_the_session(spark):
     assert base.endswith("checkpoints")
     a, b = run_dir(spark, "job"), run_dir(spark, "job")
     assert a != b and a.startswith(f"{base}/cardlens/job/")
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    def __init__(self, master, conf):
+        self.master = master
+        self._conf = _Conf(conf)
+
+    def getConf(self):
+        return self._conf
+
+    def getCheckpointDir(self):
+        return None
+
+
+class _Session:
+    def __init__(self, master, conf):
+        self.sparkContext = _Context(master, conf)
+
+
+def test_work_dir_needs_a_shared_folder_on_a_cluster():
+    import pytest
+
+    with pytest.raises(RuntimeError):
+        work_dir(_Session("yarn", {}))
+    assert work_dir(_Session("yarn", {"spark.checkpoint.dir": "hdfs://nn/ck/"})) == "hdfs://nn/ck"

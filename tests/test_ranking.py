@@ -90,3 +90,37 @@ def test_plain_window_rank_agrees_on_small_groups(spark):
     a = rank_in_group_window(df, "g").select("g", "card_number", "rank")
     b = rank_within_groups(df, ["g"], [F.col("card_number").asc_nulls_first()]).select("g", "card_number", "rank")
     assert sorted(rows(a), key=str) == sorted(rows(b), key=str)
+
+
+def test_first_record_per_group_against_brute_force(spark):
+    from collections import Counter, defaultdict
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(
+        st.sampled_from([None, "A", "B", "C"]),
+        st.one_of(st.none(), st.integers(min_value=-3, max_value=3)),
+        st.integers(min_value=0, max_value=2),
+    )
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, min_size=1, max_size=40), st.booleans())
+    def check(data, descending):
+        df = spark.createDataFrame(data, "g string, card_number bigint, other int")
+        got = [tuple(r) for r in first_record_per_group(df, "g", descending=descending).collect()]
+        groups = defaultdict(list)
+        for r in data:
+            groups[r[0]].append(r[1])
+        assert len(got) == len(groups)
+        available = Counter(data)
+        for g, n, other, rank in got:
+            values = groups[g]
+            present = [v for v in values if v is not None]
+            if descending:
+                want = max(present) if present else None
+            else:
+                want = None if None in values else min(values)
+            assert n == want and rank == 1 and available[(g, n, other)] > 0
+
+    check()
