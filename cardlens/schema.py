@@ -63,8 +63,3 @@ ISSUED_CARDS_SCHEMA = T.StructType(
         T.StructField("card_number", T.LongType()),
     ]
 )
-
-
-def simple_type_name(data_type: T.DataType) -> str:
-    """Lower-case SQL name of a Spark type, as `DataFrame.dtypes` prints it."""
-    return data_type.simpleString()

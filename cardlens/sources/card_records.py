@@ -42,11 +42,6 @@ def rename_headers(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{h}`").alias(c) for h, c in CSV_HEADERS.items()])
 
 
-def headers_to_canonical_in_place(df: DataFrame) -> DataFrame:
-    """Rename the CSV headers that are present, keeping every other column."""
-    return df.withColumnsRenamed({h: c for h, c in CSV_HEADERS.items() if h in df.columns})
-
-
 def lowercase_columns(df: DataFrame) -> DataFrame:
     """Every column name lower-cased; spaces and values unchanged."""
     return df.toDF(*[c.lower() for c in df.columns])
