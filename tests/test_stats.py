@@ -84,3 +84,11 @@ def test_describe_numeric(spark):
     assert math.isclose(got["stddev"][0], math.sqrt(((1 - 7 / 3) ** 2 + (2 - 7 / 3) ** 2 + (4 - 7 / 3) ** 2) / 2))
     assert got["stddev"][1] is None
     assert got["min"] == (1.0, 5.0) and got["max"] == (4.0, 5.0)
+
+
+def test_describe_numeric_on_empty_input(spark):
+    df = spark.createDataFrame([], "a int, b bigint")
+    got = {r[0]: r[1:] for r in rows(describe_numeric(df, ["a", "b"]))}
+    assert list(got) == ["count", "mean", "stddev", "min", "max"]
+    assert got["count"] == (0.0, 0.0)
+    assert all(got[k] == (None, None) for k in ("mean", "stddev", "min", "max"))
