@@ -92,3 +92,17 @@ def test_describe_numeric_on_empty_input(spark):
     assert list(got) == ["count", "mean", "stddev", "min", "max"]
     assert got["count"] == (0.0, 0.0)
     assert all(got[k] == (None, None) for k in ("mean", "stddev", "min", "max"))
+
+
+def test_validity_summary_groups_without_validity(spark):
+    import datetime as dt
+
+    from cardlens.functions import validity_days
+    from cardlens.operators.stats import validity_summary
+    from pyspark.sql import functions as F
+
+    d = dt.date
+    data = [("x", d(2020, 1, 1), None), ("x", None, d(2021, 1, 1)), ("y", d(2020, 3, 1), d(2020, 2, 1))]
+    df = spark.createDataFrame(data, "g string, issue_date date, expiry_date date")
+    got = sorted(rows(validity_summary(df, F.col("g"), validity_days())))
+    assert got == [("x", 2, None, None, None, 0), ("y", 1, -29, -29, -29.0, 1)]
