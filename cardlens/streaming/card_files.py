@@ -107,7 +107,11 @@ def load_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> bool:
             .drop("first_arrival")
         )
         outcomes = outcome_table(parse_lines(lines.unionByName(released), layouts_from_headers(ready)))
-        return log.write(batch_id, {"lines": outcomes, "pending": held}, partition_by=["outcome"])
+        outputs = {"lines": outcomes}
+        # Waiting lines are rare; writing them only when present keeps the pending folder small to list.
+        if held.limit(1).count():
+            outputs["pending"] = held
+        return log.write(batch_id, outputs, partition_by=["outcome"])
     finally:
         batch.unpersist()
 
