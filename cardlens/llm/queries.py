@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardlens.llm import (
     chat_trees,
     html_extraction,
+    katz_scoring,
     order_minhash,
     repeated_spans,
     source_mixing,
@@ -104,3 +105,10 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
     cut = repeated_spans.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a model learned from six sevenths of them."""
+    scores = katz_scoring.katz_scores(table(spark, folder, "documents"), remainder(7) != 2)
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scores.select("doc_id", (remainder(7) == 2).alias("held_out"), *columns)
