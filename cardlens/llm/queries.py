@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm import (
     chat_trees,
+    decontamination,
     html_extraction,
     katz_scoring,
     order_minhash,
@@ -112,3 +113,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = katz_scoring.katz_scores(table(spark, folder, "documents"), remainder(7) != 2)
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return scores.select("doc_id", (remainder(7) == 2).alias("held_out"), *columns)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of the benchmark, with the passage's item."""
+    return decontamination.benchmark_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
