@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.byte_text import Block, blocks, running_hash, substring_hash
-from cardlens.llm.tables import joined_by_size, written
+from cardlens.llm.tables import written
 
 LENGTH = 200
 GRAM = 32
@@ -188,7 +188,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit("")).alias("text")
     ranges = written(repeated_ranges(docs.select(F.col("doc_id").alias("row_id"), text)), "repeated-ranges")
     columns = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
-    rows = joined_by_size(docs.select(*columns), ranges.withColumnRenamed("row_id", "doc_id"), "doc_id", "left")
+    rows = docs.select(*columns).join(ranges.withColumnRenamed("row_id", "doc_id"), "doc_id", "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
