@@ -32,8 +32,8 @@ END = np.uint64(0x5851F42D4C957F2D)
 HEAD_BITS = 20
 #: Words, and pairs, that every task gets.
 HEAD = 1 << HEAD_BITS
-FLUSH = 1 << 22
-GROUP_TOKENS = 1 << 22
+FLUSH = 1 << 21
+GROUP_TOKENS = 1 << 21
 FILTER_BITS = 27
 LARGEST = 5
 
