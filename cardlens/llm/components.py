@@ -17,18 +17,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct()
     edges, before = written(edges, "links"), None
     while True:
-        both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        smallest = both.groupBy("node").agg(F.min("to").alias("least"))
-        smallest = smallest.select("node", F.least("node", "least").alias("least"))
-        large = both.where(F.col("to") > F.col("node")).join(smallest, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
-        large = large.distinct()
-        least = large.groupBy("node").agg(F.min("to").alias("least"))
-        small = large.join(least, "node")
-        small = small.select(F.col("to").alias("node"), F.col("least").alias("to")).unionByName(least.withColumnRenamed("least", "to"))
-        edges = written(small.where(F.col("node") != F.col("to")).distinct(), "links")
+        edges = written(_pulled(_pulled(edges)), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select("node", F.col("to").alias("component")).unionByName(
                 edges.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
             )
         before = now
+
+
+def _pulled(edges: DataFrame) -> DataFrame:
+    """Both steps, on edges that lead from a larger node to a smaller one."""
+    both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
+    smallest = both.groupBy("node").agg(F.min("to").alias("least")).select("node", F.least("node", "least").alias("least"))
+    large = both.where(F.col("to") > F.col("node")).join(smallest, "node")
+    large = large.select(F.col("to").alias("node"), F.col("least").alias("to")).distinct()
+    least = large.groupBy("node").agg(F.min("to").alias("least"))
+    small = large.join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
+    return small.unionByName(least.withColumnRenamed("least", "to")).where(F.col("node") != F.col("to")).distinct()

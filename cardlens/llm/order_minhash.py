@@ -8,14 +8,15 @@ are candidates.  A candidate pair is linked if at least 0.8 of its shingles
 are shared and a banded alignment of the words confirms the order.
 
 All members of a bucket are compared with one of them, picked at random, not
-with each other; rounds with other picks follow until none adds a link, so
-the work stays in proportion to the bucket.
+with each other.  Rounds with other picks follow for those that aren't in the
+pick's class yet, until a round adds no link.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,16 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.byte_text import Block, blocks, mixed, words
 from cardlens.llm.components import connected_components
-from cardlens.llm.tables import written
+from cardlens.llm.tables import joined_by_size, written
 
 SHINGLE = 5
 SIMILARITY = 0.8
 #: At a similarity of 0.8, sixteen sketches of three shingles all differ for one pair in 100,000.
 SKETCHES = 16
 KEPT = 3
+#: After the first round, members of a bucket meet this many picks, if they share this many buckets with a class.
+DRAWS = 4
+LEAST_BANDS = 4
 LAST = np.uint64(2**64 - 1)
 
 
@@ -153,24 +157,29 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     copies = written(rows.select("doc_id", *keys), "text-keys")
     firsts = written(copies.groupBy("k1", "k2").agg(F.min("doc_id").alias("node")), "distinct-texts")
     nodes = firsts.select("node").distinct()
-    distinct = rows.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi")
-    sketched = distinct.mapInArrow(_sketch_rows, "node long, sketches array<long>")
+    sketched = rows.mapInArrow(_sketch_rows, "node long, sketches array<long>").join(nodes, "node", "left_semi")
     buckets = sketched.distinct().select("node", F.posexplode("sketches").alias("band", "sketch"))
     shared = buckets.groupBy("band", "sketch").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = written(buckets.join(shared, ["band", "sketch"]), "sketch-buckets")
+    members = written(buckets.select("node").distinct(), "bucket-members")
+    texts = written(joined_by_size(rows.withColumnRenamed("doc_id", "node"), members, "node", "left_semi"), "member-texts")
 
     classes, links, tried = nodes.limit(0).select("node", F.col("node").alias("component")), None, None
-    for turn in range(100):
+    for turn in count():
         grouped = buckets.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pick = F.min(F.struct(F.xxhash64(F.lit(turn), "node", "band"), F.col("node").alias("a"), F.col("component").alias("own")))
-        picks = grouped.groupBy("band", "sketch").agg(pick.alias("pick"))
-        pairs = grouped.join(picks, ["band", "sketch"]).where(F.col("component") != F.col("pick.own"))
-        pairs = pairs.select(F.least("pick.a", "node").alias("a"), F.greatest("pick.a", "node").alias("b")).distinct()
+        grouped = grouped.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(DRAWS - 1 if turn else 0))))
+        order = F.xxhash64(F.lit(turn), "node", *(["band", "draw"] if turn else []))
+        pick = F.min(F.struct(order, F.col("node").alias("a"), F.col("component").alias("own")))
+        picks = grouped.groupBy("band", "sketch", "draw").agg(pick.alias("pick"))
+        pairs = grouped.join(picks, ["band", "sketch", "draw"]).where(F.col("component") != F.col("pick.own"))
+        pairs = pairs.select("node", "band", F.col("pick.a").alias("a"), F.col("pick.own").alias("own"))
+        if turn:
+            near = pairs.groupBy("node", "own").agg(F.count_distinct("band").alias("bands")).where(F.col("bands") >= LEAST_BANDS)
+            pairs = pairs.join(near, ["node", "own"])
+        pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = written(pairs, "candidate-pairs")
-        needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        texts = distinct.join(needed, "node", "left_semi")
         sides = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
         sides = sides.join(texts.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b")
         found = written(sides.mapInArrow(_similar_pairs, "a long, b long"), "similar-pairs")
