@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 # One field after a leading comma: a closed quoted field, a quoted field left
 # open until the end of the line, or plain text up to the next comma.
-_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|"(?:[^"]|"")*\z|[^,]*)'
+# Possessive repeats keep no way back, so a field may have any length.
+_FIELD_PATTERN = r',("(?:[^"]|"")*+"(?=,|\z)|"(?:[^"]|"")*+\z|[^,]*+)'
+_CLOSED_PATTERN = r'^"(?:[^"]|"")*+"\z'
+_OPEN_PATTERN = r'^"(?:[^"]|"")*+\z'
 
 # Cell formats.
 DIGITS_PATTERN = r"^[0-9]+\z"
@@ -40,10 +43,10 @@ def _unquote(field: Column) -> Column:
     inner_open = F.substring(field, F.lit(2), F.length(field))
     return (
         F.when(
-            field.startswith('"') & field.endswith('"') & (F.length(field) >= 2),
+            field.rlike(_CLOSED_PATTERN),
             F.regexp_replace(inner_closed, '""', '"'),
         )
-        .when(field.startswith('"'), F.regexp_replace(inner_open, '""', '"'))
+        .when(field.rlike(_OPEN_PATTERN), F.regexp_replace(inner_open, '""', '"'))
         .otherwise(field)
     )
 

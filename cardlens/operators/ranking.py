@@ -67,6 +67,10 @@ def rank_in_group_window(
     return df.withColumn("rank", F.row_number().over(window))
 
 
+#: Offsets sent to every task at most, a few megabytes.
+BROADCAST_ROWS = 100_000
+
+
 def rank_within_groups(
     df: DataFrame,
     groups: Sequence[str],
@@ -111,6 +115,9 @@ def rank_within_groups(
         "_first",
         "_before",
     )
+    # One row for each task and group that meet: sent to every task, unless the groups are very many.
+    if per_task.count() <= BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
     cond = F.col("_part") == F.col("_o_part")
     for g in groups:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))

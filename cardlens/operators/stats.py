@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Relative rank error of percentile_approx is 1/accuracy; 10_000 gives 0.01%.
@@ -35,14 +35,11 @@ def median_mode(
     form a group; a group without values gets NULLs); without, one row, NULLs
     on empty input.  `count_name` adds the group's row count.
     """
-    aggs = [
-        F.median(value).alias(median_name),
-        F.mode(value, deterministic=True).alias(mode_name),
-    ]
-    if count_name:
-        aggs.insert(0, F.count(F.lit(1)).alias(count_name))
-    grouped = df.groupBy(*by) if by else df
-    return grouped.agg(*aggs)
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("count"))
+    keys = [c for c in counts.columns if c not in (value, "count")]
+    return median_mode_from_histogram(
+        counts, value, keys, median_name=median_name, mode_name=mode_name, count_name=count_name
+    )
 
 
 def histogram(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -59,34 +56,22 @@ def median_mode_from_histogram(
     *,
     median_name: str = "median_limit",
     mode_name: str = "mode_limit",
+    count_name: str | None = None,
 ) -> DataFrame:
     """Exact median and mode from a value histogram (`by..., value, count`).
 
-    Used where values arrive as counts, such as the state of a streaming
-    aggregation.  Each group's histogram is ordered once; its size is the
-    number of distinct values.
+    Values are counted by hash before they meet, so a group's last step sees
+    each of its distinct values once, however many rows it has.  Rows with a
+    NULL value count for `count_name` only.
     """
-    ordered = Window.partitionBy(*by).orderBy(value)
-    whole = Window.partitionBy(*by)
-    h = (
-        hist.where(F.col("count") > 0)
-        .withColumn("_upto", F.sum("count").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_n", F.sum("count").over(whole))
-        .withColumn("_lo", F.floor((F.col("_n") + 1) / 2))
-        .withColumn("_hi", F.floor(F.col("_n") / 2) + 1)
-    )
-
-    def covers(pos: str) -> Column:
-        return (F.col("_upto") - F.col("count") < F.col(pos)) & (F.col(pos) <= F.col("_upto"))
-
+    value_col, n = F.col(value), F.col("count")
     aggs = [
-        (
-            (F.max(F.when(covers("_lo"), F.col(value))) + F.max(F.when(covers("_hi"), F.col(value))))
-            / F.lit(2.0)
-        ).alias(median_name),
-        F.max_by(F.col(value), F.struct(F.col("count"), -F.col(value).cast("bigint"))).alias(mode_name),
+        F.percentile(value_col.cast("double"), F.lit(0.5), n).alias(median_name),
+        F.max_by(value_col, F.when(value_col.isNotNull(), F.struct(n, -value_col.cast("bigint")))).alias(mode_name),
     ]
-    return h.groupBy(*by).agg(*aggs) if by else h.agg(*aggs)
+    if count_name:
+        aggs.insert(0, F.coalesce(F.sum(n), F.lit(0)).alias(count_name))
+    return hist.where(n > 0).groupBy(*by).agg(*aggs)
 
 
 def approx_quantiles(

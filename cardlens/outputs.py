@@ -72,6 +72,12 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
+def _unless_missing(error: AnalysisException) -> None:
+    """Raise `error` again, unless it says that a path isn't there."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 class BatchLog:
     """Named outputs written once per batch id under `root`, with a commit table.
 
@@ -94,7 +100,8 @@ class BatchLog:
                 .option("basePath", self._commits_path)
                 .parquet(self._commits_path)
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            _unless_missing(error)
             return self.spark.createDataFrame([], _COMMIT_SCHEMA)
 
     def is_committed(self, batch_id: int) -> bool:
@@ -103,7 +110,8 @@ class BatchLog:
             rows = self.spark.read.schema(_COMMIT_ROW_SCHEMA).parquet(
                 f"{self._commits_path}/batch_id={batch_id}"
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            _unless_missing(error)
             return False
         return bool(rows.limit(1).count())
 
@@ -139,10 +147,7 @@ class BatchLog:
             if newest is None:
                 return self.spark.createDataFrame([], schema)
             path = f"{self.root}/{name}/batch_id={newest['batch_id']}/attempt={newest['attempt']}"
-            try:
-                return self.spark.read.schema(schema).parquet(path)
-            except AnalysisException:
-                return self.spark.createDataFrame([], schema)
+            return self.spark.read.schema(schema).parquet(path)
         commits = self.commits().select("batch_id", "attempt")
         full = T.StructType(
             schema.fields
@@ -154,7 +159,8 @@ class BatchLog:
                 .option("basePath", f"{self.root}/{name}")
                 .parquet(f"{self.root}/{name}")
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            _unless_missing(error)  # no batch had rows for this output yet
             return self.spark.createDataFrame([], schema)
         return data.join(commits, ["batch_id", "attempt"], "left_semi").select(
             *[f.name for f in schema.fields]

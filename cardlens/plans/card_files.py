@@ -22,13 +22,16 @@ from cardlens.sources.card_files import (
     declared_rows,
     header_layouts,
     header_report,
-    line_cells,
+    header_names,
+    loaded_rows,
+    named_cells,
     outcome_table,
     parse_card_files,
+    rejected_lines,
 )
 from cardlens.sources.card_records import lowercase_columns as lowercase_names
 from cardlens.sources.card_records import read_card_file_lines
-from cardlens.sources.csv_files import inferred_cells, infer_line_types
+from cardlens.sources.csv_files import infer_cell_types, typed_cells
 
 def write_card_load(lines: DataFrame, out_dir: str) -> str:
     """Parse `lines` and write the load table to `out_dir`; returns its path.
@@ -53,9 +56,8 @@ def load_card_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_card_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data line the load rejects, with its reason (written, then read back)."""
-    path = write_card_load(read_card_file_lines(spark, folder), run_dir(spark, "card_load"))
-    return read_card_load(spark, path, "rejected")
+    """Every data line the load rejects, with its reason."""
+    return rejected_lines(parse_card_files(read_card_file_lines(spark, folder)))
 
 
 def card_file_header_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,10 +76,16 @@ def csv_month_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data line under the CSV header names, column types inferred from the data."""
-    lines = read_card_file_lines(spark, folder)
-    cells = line_cells(lines, header_layouts(lines))
-    return inferred_cells(cells, infer_line_types(cells))
+    """Every data line with every delivered column under its header name, types inferred from the data."""
+    return read_lines_inferred(read_card_file_lines(spark, folder))
+
+
+def read_lines_inferred(lines: DataFrame) -> DataFrame:
+    """The same of a table of delivered lines."""
+    layouts = header_layouts(lines)
+    names = header_names(layouts)
+    cells = named_cells(lines, layouts, names)
+    return typed_cells(cells, infer_cell_types(cells, names))
 
 
 # Headers the in-place rename turns into canonical names; every other column is kept.
@@ -96,7 +104,7 @@ def lowercase_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def max_card_before_year_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """From the raw card files, the highest card number of each issue year before 2024."""
-    return max_card_before_year_of(load_card_files(spark, folder))
+    return max_card_before_year_of(loaded_rows(parse_card_files(read_card_file_lines(spark, folder))))
 
 
 def _quoted(text: str) -> str:

@@ -80,7 +80,7 @@ def _with_layout(layout: DataFrame) -> DataFrame:
     ]
     return layout.select(
         "*",
-        F.coalesce(F.size("header"), F.lit(0)).cast("int").alias("header_fields"),
+        F.when(F.col("header").isNull(), 0).otherwise(F.size("header")).cast("int").alias("header_fields"),
         *positions,
     )
 
@@ -130,6 +130,21 @@ def header_report(layouts: DataFrame) -> DataFrame:
     )
 
 
+def split_lines(lines: DataFrame, layouts: DataFrame, columns: list[str]) -> DataFrame:
+    """Non-blank data lines of each earliest delivery with `_fields` and `columns` of their file's layout.
+
+    The fields come out of a generator, which no filter crosses, so Spark
+    splits each line once whatever is asked of the result.
+    """
+    return (
+        lines.where(F.col("line_no") > 1)
+        .select("file_name", "line_no", "line", F.col("arrived_at").alias("first_arrival"))
+        .where(~is_blank_line(F.col("line")))
+        .join(layouts.select("file_name", "first_arrival", *columns), ["file_name", "first_arrival"])
+        .select("*", F.explode(F.array(csv_fields(strip_line_end(F.col("line"))))).alias("_fields"))
+    )
+
+
 def line_cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Non-blank data lines of each earliest delivery with their raw cells.
 
@@ -137,14 +152,7 @@ def line_cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     header_fields and `cell_<column>` (the text of the column's field, NULL
     when the header lacks the column or the line is too short).
     """
-    layout_cols = ["file_name", "first_arrival", "header_fields"] + [_pos(c) for c in CARD_COLUMNS]
-    data = (
-        lines.where(F.col("line_no") > 1)
-        .select("file_name", "line_no", "line", F.col("arrived_at").alias("first_arrival"))
-        .where(~is_blank_line(F.col("line")))
-        .join(layouts.select(*layout_cols), ["file_name", "first_arrival"])
-        .withColumn("_fields", csv_fields(strip_line_end(F.col("line"))))
-    )
+    data = split_lines(lines, layouts, ["header_fields"] + [_pos(c) for c in CARD_COLUMNS])
     n = F.size("_fields")
     header_ok = F.lit(True)
     for c in CARD_COLUMNS:
@@ -166,6 +174,30 @@ def line_cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
+def header_names(layouts: DataFrame) -> list[str]:
+    """Every column name of the earliest deliveries: the expected ones, then the others by name.
+
+    Names that differ in case only are one column, under the first spelling in that order.
+    """
+    found = layouts.select(F.explode("header").alias("h")).where(F.col("h") != "").distinct().collect()
+    names: dict[str, str] = {}
+    for name in [*EXPECTED_HEADERS, *sorted(r.h for r in found)]:
+        names.setdefault(name.lower(), name)
+    return list(names.values())
+
+
+def named_cells(lines: DataFrame, layouts: DataFrame, names: list[str]) -> DataFrame:
+    """file_name, line_no and `_cells`: the text under each of `names`, NULL where a file or line lacks it.
+
+    A header that names a column twice counts with its first one.
+    """
+    data = split_lines(lines, layouts, ["header"])
+    header = F.transform("header", F.lower)
+    wanted = F.array(*[F.lit(n.lower()) for n in names])
+    cell = lambda name: F.when(F.array_position(header, name) > 0, F.get("_fields", (F.array_position(header, name) - 1).cast("int")))
+    return data.select("file_name", "line_no", F.explode(F.array(F.transform(wanted, cell))).alias("_cells"))
+
+
 def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every non-blank data line of each earliest delivery, parsed.
 

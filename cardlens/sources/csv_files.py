@@ -1,7 +1,7 @@
 """Reading card CSV text with inferred or declared column types.
 
 `read_csv_inferred` / `read_csv_declared` read real CSV files with Spark's CSV
-reader.  `infer_line_types` / `inferred_cells` do the same inference over the
+reader.  `infer_cell_types` / `typed_cells` do the same inference over the
 delivered-lines table, where files differ in column order: one aggregation
 pass decides each column's type from all of its non-empty cells (the pass
 Spark's own `inferSchema` costs), and a projection then casts the cells.
@@ -9,7 +9,7 @@ Spark's own `inferSchema` costs), and a projection then casts the cells.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,58 +49,53 @@ def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType = CSV
 
 _INT = r"^[+-]?[0-9]+\z"
 
+#: What a cell's text fits, one bit each.
+INT, BIGINT, WHOLE, DOUBLE, DATE = 1, 2, 4, 8, 16
 
-def _fits(cell, check):
-    return F.coalesce(F.bool_and(F.when(F.coalesce(cell, F.lit("")) != "", check)), F.lit(True))
+
+def _fits(cell: Column) -> Column:
+    """The types that a non-empty cell fits, as bits; NULL for an empty one."""
+    whole = (
+        F.when(cell.try_cast("int").isNotNull(), INT | BIGINT | WHOLE | DOUBLE)
+        .when(cell.try_cast("bigint").isNotNull(), BIGINT | WHOLE | DOUBLE)
+        .otherwise(WHOLE | DOUBLE)
+    )
+    other = F.when(cell.rlike(MONTH_PATTERN), DATE).when(cell.try_cast("double").isNotNull(), DOUBLE).otherwise(0)
+    return F.when(cell != "", F.when(cell.rlike(_INT), whole).otherwise(other))
 
 
-def infer_line_types(cells: DataFrame) -> dict[str, str]:
-    """Type of each `cell_<column>` of `cells`: int, bigint, decimal(p,0), double, date or string.
+def infer_cell_types(cells: DataFrame, names: list[str]) -> dict[str, str]:
+    """Type of each column of `_cells`: int, bigint, decimal(p,0), double, date or string.
 
     A column is the narrowest type every non-empty cell fits, in that order;
     whole numbers too long for bigint become a decimal wide enough for the
-    longest.  A column with no values is string.  Runs one aggregation and
-    returns one row to the driver.
+    longest.  A column with no values is string.  Each cell is looked at once;
+    one aggregation returns one row to the driver.
     """
-    columns = list(CSV_HEADERS.values())
-    aggs = []
-    for c in columns:
-        cell = F.col(f"cell_{c}")
-        aggs += [
-            F.count(F.when(cell != "", 1)).alias(f"{c}__n"),
-            _fits(cell, cell.rlike(_INT) & cell.try_cast("int").isNotNull()).alias(f"{c}__int"),
-            _fits(cell, cell.rlike(_INT) & cell.try_cast("bigint").isNotNull()).alias(f"{c}__bigint"),
-            _fits(cell, cell.rlike(_INT)).alias(f"{c}__integer"),
-            F.max(F.when(cell.rlike(_INT), F.length(F.regexp_replace(cell, "^[+-]", "")))).alias(f"{c}__digits"),
-            _fits(cell, cell.try_cast("double").isNotNull()).alias(f"{c}__double"),
-            _fits(cell, cell.rlike(MONTH_PATTERN)).alias(f"{c}__date"),
-        ]
-    row = cells.agg(*aggs).first()
-    types = {}
-    for c in columns:
-        if not row[f"{c}__n"]:
-            types[c] = "string"
-            continue
-        if not row[f"{c}__bigint"] and row[f"{c}__integer"] and row[f"{c}__digits"] <= 38:
-            types[c] = f"decimal({row[f'{c}__digits']},0)"
-            continue
-        types[c] = next(
-            (t for t in ("int", "bigint", "double", "date") if row[f"{c}__{t}"]), "string"
-        )
-    return types
-
-
-def inferred_cells(cells: DataFrame, types: dict[str, str]) -> DataFrame:
-    """file_name, line_no and the ten columns under their CSV header names, cast to `types`."""
-
-    def cast(c: str):
-        cell = F.col(f"cell_{c}")
-        if types[c] == "date":
+    digits = lambda c: F.when(c.rlike(_INT) & (F.length(c) > 18), F.length(F.ltrim(c, F.lit("+-"))))
+    seen = cells.select(
+        F.explode(F.array(F.struct(F.transform("_cells", _fits).alias("fits"), F.transform("_cells", digits).alias("digits")))).alias("s")
+    )
+    aggs = [F.bit_and(F.col("s.fits")[i]).alias(f"fits{i}") for i in range(len(names))]
+    aggs += [F.max(F.col("s.digits")[i]).alias(f"digits{i}") for i in range(len(names))]
+    row = seen.agg(*aggs).first()
+    return {name: _type_of(row[f"fits{i}"], row[f"digits{i}"]) for i, name in enumerate(names)}
+
+
+def _type_of(fits: int | None, digits: int | None) -> str:
+    fits = fits or 0
+    if fits & WHOLE and not fits & BIGINT and digits and digits <= 38:
+        return f"decimal({digits},0)"
+    return next((t for t, bit in (("int", INT), ("bigint", BIGINT), ("double", DOUBLE), ("date", DATE)) if fits & bit), "string")
+
+
+def typed_cells(cells: DataFrame, types: dict[str, str]) -> DataFrame:
+    """file_name, line_no and every column under its header name, cast to `types`."""
+
+    def cast(i: int, kind: str) -> Column:
+        cell = F.col("_cells")[i]
+        if kind == "date":
             return parse_month_cell(cell)
-        if types[c] == "string":
-            return F.when(cell != "", cell)
-        return F.when(cell != "", cell.try_cast(types[c]))
+        return F.when(cell != "", cell if kind == "string" else cell.try_cast(kind))
 
-    return cells.select(
-        "file_name", "line_no", *[cast(c).alias(h) for h, c in CSV_HEADERS.items()]
-    )
+    return cells.select("file_name", "line_no", *[cast(i, t).alias(n) for i, (n, t) in enumerate(types.items())])

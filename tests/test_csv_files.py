@@ -3,8 +3,7 @@
 import datetime as dt
 
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql.utils import AnalysisException
+from py4j.protocol import Py4JJavaError
 
 from cardlens.sources.card_records import rename_headers
 from cardlens.sources.csv_files import read_csv_declared, read_csv_inferred
@@ -53,13 +52,13 @@ def test_declared_schema_nulls_misfit_cells(spark, scratch):
 def test_declared_schema_refuses_another_header_order(spark, scratch):
     swapped = HEADER.replace("Card Number,Issuing Bank", "Issuing Bank,Card Number")
     path = write(scratch, "cards.csv", [swapped, GOOD[0]])
-    with pytest.raises((AnalysisException, PySparkException, Exception)):
+    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
         read_csv_declared(spark, path).collect()
 
 
 def test_line_type_inference_ladder(spark):
     from cardlens.schema import CARD_COLUMNS
-    from cardlens.sources.csv_files import infer_line_types, inferred_cells
+    from cardlens.sources.csv_files import infer_cell_types, typed_cells
 
     samples = {
         "card_number": ["12345678901234567890", "42", ""],  # too long for bigint
@@ -73,10 +72,9 @@ def test_line_type_inference_ladder(spark):
         "pin": ["0042", "1", None],
         "credit_limit": ["2500.00", "1000", ""],
     }
-    data = [tuple(["f", i + 2] + [samples[c][i] for c in CARD_COLUMNS]) for i in range(3)]
-    schema = "file_name string, line_no int, " + ", ".join(f"cell_{c} string" for c in CARD_COLUMNS)
-    cells = spark.createDataFrame(data, schema)
-    types = infer_line_types(cells)
+    data = [("f", i + 2, [samples[c][i] for c in CARD_COLUMNS]) for i in range(3)]
+    cells = spark.createDataFrame(data, "file_name string, line_no int, _cells array<string>")
+    types = infer_cell_types(cells, CARD_COLUMNS)
     assert types == {
         "card_number": "decimal(20,0)",
         "issuer": "string",
@@ -89,6 +87,22 @@ def test_line_type_inference_ladder(spark):
         "pin": "int",
         "credit_limit": "double",
     }
-    first = inferred_cells(cells, types).orderBy("line_no").first()
-    assert str(first["Card Number"]) == "12345678901234567890"
-    assert first["Issue Date"] == D(2020, 1, 1) and first["Credit Limit"] == 2500.0
+    first = typed_cells(cells, types).orderBy("line_no").first()
+    assert str(first["card_number"]) == "12345678901234567890"
+    assert first["issue_date"] == D(2020, 1, 1) and first["credit_limit"] == 2500.0
+
+
+def test_every_delivered_column_is_read_under_its_own_header(spark):
+    """Two invented files: only one has a Card Level, and they order their columns differently."""
+    from cardlens.plans.card_files import read_lines_inferred
+
+    lines = [
+        ("a", 1, HEADER + ",Card Level"), ("a", 2, GOOD[0] + ",Gold"),
+        ("b", 1, "Country Code,Card Number"), ("b", 2, "7,42"), ("b", 3, ",43"),
+    ]
+    table = spark.createDataFrame(lines, "file_name string, line_no int, line string").selectExpr("*", "timestamp'2024-01-01' arrived_at")
+    read = read_lines_inferred(table)
+    types = dict(read.dtypes)
+    assert (types["Card Level"], types["Country Code"], types["Card Number"], types["Issue Date"]) == ("string", "int", "bigint", "date")
+    got = [tuple(r) for r in read.select("Card Level", "Country Code", "Card PIN").orderBy("file_name", "line_no").collect()]
+    assert got[0][:2] == ("Gold", None) and got[0][2] is not None and got[1:] == [(None, 7, None), (None, None, None)]

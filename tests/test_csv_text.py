@@ -88,3 +88,11 @@ def test_fields_round_trip_through_csv_encoding(spark):
             assert got[i] == fields, (encoded[i], got[i], fields)
 
     check()
+
+
+def test_fields_of_any_length_and_quotes_that_do_not_wrap(spark):
+    long = "a,b" * 50_000
+    lines = {f'x,"{long}",y': ["x", long, "y"], f'x,"{long}': ["x", long], '"abc"def,1': ['"abc"def', "1"], '"a""b",""': ['a"b', ""]}
+    frame = spark.createDataFrame([(line,) for line in lines], "line string")
+    for line, fields in frame.select("line", csv_fields(F.col("line"))).collect():
+        assert fields == lines[line]

@@ -1,3 +1,5 @@
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from cardlens.outputs import BatchLog, run_dir, work_dir
@@ -74,3 +76,12 @@ def test_work_dir_needs_a_shared_folder_on_a_cluster():
     with pytest.raises(RuntimeError):
         work_dir(_Session("yarn", {}))
     assert work_dir(_Session("yarn", {"spark.checkpoint.dir": "hdfs://nn/ck/"})) == "hdfs://nn/ck"
+
+
+def test_a_committed_batch_without_its_data_is_an_error(spark, scratch):
+    log = BatchLog(spark, scratch + "/log")
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    assert log.read("master", schema, latest_only=True).count() == 0  # nothing committed yet
+    log.write(1, {"other": spark.range(1)})
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        log.read("master", schema, latest_only=True).count()

@@ -106,3 +106,9 @@ def test_validity_summary_groups_without_validity(spark):
     df = spark.createDataFrame(data, "g string, issue_date date, expiry_date date")
     got = sorted(rows(validity_summary(df, F.col("g"), validity_days())))
     assert got == [("x", 2, None, None, None, 0), ("y", 1, -29, -29, -29.0, 1)]
+
+
+def test_median_of_large_integers_and_of_groups_without_values(spark):
+    rows = [("a", 2_000_000_000), ("a", 2_000_000_000), ("b", None), ("c", 1), ("c", 4), ("c", None)]
+    found = median_mode(spark.createDataFrame(rows, "g string, credit_limit int"), by=["g"], count_name="n").orderBy("g")
+    assert [tuple(r) for r in found.collect()] == [("a", 2, 2e9, 2_000_000_000), ("b", 1, None, None), ("c", 3, 2.5, 1)]
