@@ -76,7 +76,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").where(remainder(4) != 2).select("doc_id", "toxic")
-    model = toxic.fit_toxicity(docs.join(labels, "doc_id"))
+    model = toxic.fit_toxicity(toxic.labelled_sample(docs, labels))
     scored = toxic.toxicity(docs, model)
     return scored.select(
         "doc_id",

@@ -131,6 +131,18 @@ def learned_weights(toxic: list[set[str]], clean: list[set[str]], least: int = 3
     return weights
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int = 6000) -> DataFrame:
+    """text and toxic of at most `most_rows` documents of each label, those with the smallest id hashes.
+
+    The choice is made among `labels` (doc_id, toxic), so that only the chosen
+    texts are gathered, however many documents there are.
+    """
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    clean, toxic = (labels.where(F.col("toxic") == k).orderBy(*order).limit(most_rows) for k in (0, 1))
+    chosen = clean.unionByName(toxic).select("doc_id", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
 def fit_toxicity(labelled: DataFrame, most_rows: int = 6000) -> Model:
     """Learn a model from rows of text and toxic (0 or 1).
 

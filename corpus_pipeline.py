@@ -17,7 +17,7 @@ from cardlens.llm.queries import table
 from cardlens.llm.repeated_spans import remove_repeats
 from cardlens.llm.source_mixing import mix_sources
 from cardlens.llm.tables import joined_by_size, written
-from cardlens.llm.toxicity import fit_toxicity, toxicity
+from cardlens.llm.toxicity import fit_toxicity, labelled_sample, toxicity
 
 #: Documents with at least this toxicity score go.
 TOXIC = 0.3
@@ -26,7 +26,7 @@ TOXIC = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity, learned from the labelled ones, stays under TOXIC."""
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(labelled_sample(docs, labels))
     return toxicity(docs, model).where(F.col("score") < TOXIC).select(*docs.columns)
 
 
