@@ -103,15 +103,14 @@ def learned_weights(toxic: list[set[str]], clean: list[set[str]], least: int = 3
     A text is explained once `covers` entries are in it; an entry must mark
     `least` texts that aren't explained yet.
     """
-    left = [entries(t) for t in toxic]
-    counts = Counter(p for t in left for p in t)
+    counts = Counter(p for t in toxic for p in entries(t))
     harmless = Counter()
     for words in clean:
         harmless.update(p for p in entries(words) if counts.get(p, 0) >= least)
     # An entry may mark clean texts at a tenth of the rate at which it marks toxic ones.
     share = 0.1 * max(1, len(clean)) / max(1, len(toxic))
     total = {p: n for p, n in counts.items() if n >= least and harmless[p] <= share * n}
-    left = [[t & total.keys(), covers] for t in left]
+    left = [[{p for p in entries(t) if p in total}, covers] for t in toxic]
     counts = Counter(p for t, _ in left for p in t)
     weights = {}
     while counts:
