@@ -61,7 +61,7 @@ class PieceCounter:
         out = []
         for text in texts:
             pieces = self.pieces(text or "")
-            unknown = set(pieces) - self.known.keys()
+            unknown = {p for p in set(pieces) if p not in self.known}
             counts = self.known
             if unknown:
                 long = {p for p in unknown if len(p) > KEPT_CHARS}
