@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from cardlens.plans import card_files, cards, issue_log, reports, streams
+from cardlens.plans import card_files, card_history, card_intake, cards, issue_log, reports, streams
 
 CASES = {
     "canonical_cards": (cards.canonical_cards, cards.CANONICAL_CARDS_SQL),
@@ -48,6 +48,11 @@ CASES = {
         card_files.max_card_before_year_from_files,
         card_files.MAX_CARD_BEFORE_YEAR_FROM_FILES_SQL,
     ),
+    "card_master_history": (card_history.card_master_history, card_history.CARD_MASTER_HISTORY_SQL),
+    "cards_in_force_by_month": (card_history.cards_in_force_by_month, card_history.CARDS_IN_FORCE_BY_MONTH_SQL),
+    "reconcile_issue_log": (card_history.reconcile_issue_log, card_history.RECONCILE_ISSUE_LOG_SQL),
+    "audit_card_files": (card_intake.audit_card_files, card_intake.AUDIT_CARD_FILES_SQL),
+    "card_intake_job": (card_intake.card_intake_job, card_intake.CARD_INTAKE_JOB_SQL),
     "stream_load_card_files": (streams.stream_load_card_files, card_files.LOAD_CARD_FILES_SQL),
     "stream_card_extremes_by_year": (streams.stream_card_extremes_by_year, reports.MIN_MAX_CARD_BY_YEAR_SQL),
     "stream_limit_median_mode": (streams.stream_limit_median_mode, reports.LIMIT_MEDIAN_MODE_SQL),
