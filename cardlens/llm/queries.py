@@ -19,6 +19,7 @@ from cardlens.llm import (
 )
 from cardlens.llm import token_counts as tokens
 from cardlens.llm import toxicity as toxic
+from cardlens.llm.tables import written
 from cardlens.sources.card_records import table_path
 
 
@@ -42,7 +43,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.col("conv_id").alias("tree_id"), "node_id", "role", "text", F.lit(0.0).alias("score"),
         F.when(F.col("node_id") > 1, F.col("node_id") - 1).alias("parent_id"),
     )
-    chats = chat_trees.format_branches(messages)
+    # Written once: formatting reads the messages several times.
+    chats = chat_trees.format_branches(written(messages, "chat-messages"))
     read = chats.select(
         F.col("tree_id").alias("conv_id"),
         chat_trees.formatted(F.col("segments")).alias("formatted"),
