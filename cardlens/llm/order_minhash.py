@@ -9,7 +9,8 @@ are shared and a banded alignment of the words confirms the order.
 
 All members of a bucket are compared with one of them, picked at random, not
 with each other.  Rounds with other picks follow for those that aren't in the
-pick's class yet, until a round adds no link.
+pick's class yet, until a round adds no link.  These prefer members that were
+found similar to most of the others.
 """
 
 from __future__ import annotations
@@ -131,7 +132,7 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([rows, lists], ["node", "sketches"])
 
 
-def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sides = []
         for column in ("a_text", "b_text"):
@@ -140,8 +141,8 @@ def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 own, before = words(block)
                 hashes += [own[i:j].tolist() for i, j in zip(before, before[1:])]
             sides.append(hashes)
-        kept = pa.array([similar(a, b) for a, b in zip(*sides)], pa.bool_())
-        yield batch.select(["a", "b"]).filter(kept)
+        linked = pa.array([similar(a, b) for a, b in zip(*sides)], pa.bool_())
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), linked], ["a", "b", "linked"])
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -156,37 +157,47 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     keys = [F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2")]
     copies = written(rows.select("doc_id", *keys), "text-keys")
     firsts = written(copies.groupBy("k1", "k2").agg(F.min("doc_id").alias("node")), "distinct-texts")
-    nodes = firsts.select("node").distinct()
-    sketched = rows.mapInArrow(_sketch_rows, "node long, sketches array<long>").join(nodes, "node", "left_semi")
-    buckets = sketched.distinct().select("node", F.posexplode("sketches").alias("band", "sketch"))
-    shared = buckets.groupBy("band", "sketch").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = written(buckets.join(shared, ["band", "sketch"]), "sketch-buckets")
+    sketched = rows.mapInArrow(_sketch_rows, "node long, sketches array<long>").join(firsts.select("node"), "node", "left_semi")
+    buckets = written(sketched, "sketches").select("node", F.posexplode("sketches").alias("band", "sketch"))
+    shared = buckets.groupBy("band", "sketch").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    buckets = written(buckets.join(shared.select("band", "sketch"), ["band", "sketch"]), "sketch-buckets")
     members = written(buckets.select("node").distinct(), "bucket-members")
     texts = written(joined_by_size(rows.withColumnRenamed("doc_id", "node"), members, "node", "left_semi"), "member-texts")
 
-    classes, links, tried = nodes.limit(0).select("node", F.col("node").alias("component")), None, None
+    classes = firsts.limit(0).select("node", F.col("node").alias("component"), F.lit(0.0).alias("kinship"))
+    compared = None
     for turn in count():
-        grouped = buckets.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        grouped = grouped.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(DRAWS - 1 if turn else 0))))
-        order = F.xxhash64(F.lit(turn), "node", *(["band", "draw"] if turn else []))
-        pick = F.min(F.struct(order, F.col("node").alias("a"), F.col("component").alias("own")))
-        picks = grouped.groupBy("band", "sketch", "draw").agg(pick.alias("pick"))
-        pairs = grouped.join(picks, ["band", "sketch", "draw"]).where(F.col("component") != F.col("pick.own"))
-        pairs = pairs.select("node", "band", F.col("pick.a").alias("a"), F.col("pick.own").alias("own"))
-        if turn:
-            near = pairs.groupBy("node", "own").agg(F.count_distinct("band").alias("bands")).where(F.col("bands") >= LEAST_BANDS)
-            pairs = pairs.join(near, ["node", "own"])
-        pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = written(pairs, "candidate-pairs")
+        pairs = _candidates(buckets.join(classes, "node", "left"), turn)
+        if compared is not None:
+            pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti")
         sides = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
         sides = sides.join(texts.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b")
-        found = written(sides.mapInArrow(_similar_pairs, "a long, b long"), "similar-pairs")
-        if found.isEmpty():
+        found = written(sides.mapInArrow(_compared, "a long, b long, linked boolean"), "compared-pairs")
+        if found.where("linked").isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        classes = connected_components(links)
+        compared = found if compared is None else compared.unionByName(found)
+        both = compared.select(F.explode(F.array("a", "b")).alias("node"), F.col("linked").cast("double").alias("linked"))
+        kinship = both.groupBy("node").agg(F.avg("linked").alias("kinship"))
+        classes = written(connected_components(compared.where("linked")).join(kinship, "node"), "classes")
     located = copies.join(firsts, ["k1", "k2"]).join(classes, "node", "left")
     return located.select("doc_id", F.coalesce("component", "node").alias("class_id"))
+
+
+def _candidates(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a < b) of a bucket's picks and its members of other classes.
+
+    The first turn picks one member at random.  Half of the later picks are
+    random too, the others come from the members that most of their partners
+    were linked to: these are close to the text that the others were made from.
+    """
+    grouped = members.withColumn("component", F.coalesce("component", "node"))
+    grouped = grouped.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(DRAWS - 1 if turn else 0))))
+    distance = F.when(F.col("draw") % 2 == 0, -F.round(F.coalesce("kinship", F.lit(0.0)), 1)).otherwise(0.0)
+    order = F.xxhash64(F.lit(turn), "node", *(["band", "draw"] if turn else []))
+    pick = F.min(F.struct(distance, order, F.col("node").alias("a"), F.col("component").alias("own")))
+    picks = grouped.groupBy("band", "sketch", "draw").agg(pick.alias("pick"))
+    pairs = grouped.join(picks, ["band", "sketch", "draw"]).where(F.col("component") != F.col("pick.own"))
+    # At most a pick for each band and draw, so the sets stay small.
+    near = pairs.groupBy("node", "pick.own").agg(F.collect_set("pick.a").alias("a"), F.collect_set("band").alias("bands"))
+    near = near.where(F.size("bands") >= (LEAST_BANDS if turn else 1)).select("node", F.explode("a").alias("a"))
+    return near.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))

@@ -55,7 +55,9 @@ def test_reordered_text_is_no_near_duplicate():
     assert not order_minhash.similar(words, words[100:] + words[:100])
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("task_links", [1 << 19, 10])
+def test_components_of_a_long_chain(spark, monkeypatch, task_links):
+    monkeypatch.setattr("cardlens.llm.components.TASK_LINKS", task_links)
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
