@@ -31,9 +31,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near duplicates, the one with the smallest doc_id."""
-    classes = duplicate_classes(docs)
-    return _without(docs, classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id"))
+    """One row of each class of near duplicates, of the document with the smallest doc_id.
+
+    Rows that share this doc_id are copies too: of these, the row with the smallest values stays.
+    """
+    classes = written(duplicate_classes(docs), "duplicate-classes")
+    kept = _without(docs, classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id"))
+    again = written(classes.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if again.isEmpty():
+        return kept
+    values = F.struct(*[c for c in docs.columns if c != "doc_id"])
+    single = joined_by_size(kept, again, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(values).alias("row"))
+    rest = joined_by_size(kept, again, "doc_id", "left_anti")
+    return rest.unionByName(single.select("doc_id", "row.*"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

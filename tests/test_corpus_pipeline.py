@@ -1,0 +1,13 @@
+"""Stages of the corpus pipeline on small invented rows."""
+
+import corpus_pipeline
+
+
+def test_a_repeated_row_stays_once_and_keeps_its_text(spark):
+    text = " ".join(f"word{i}" for i in range(80))
+    other = " ".join(f"other{i}" for i in range(80))
+    rows = [(1, text, len(text)), (1, text, len(text)), (2, other, len(other)), (3, other, len(other)), (3, other, len(other))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeats):
+        docs = stage(spark, docs, "")
+    assert sorted(map(tuple, docs.collect())) == [rows[0], rows[2]]
