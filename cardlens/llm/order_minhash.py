@@ -7,21 +7,24 @@ hold the same ones in the same order.  Texts that share any of their sketches
 are candidates.  A candidate pair is linked if at least 0.8 of its shingles
 are shared and a banded alignment of the words confirms the order.
 
-All members of a bucket are compared with one of them, picked at random, not
-with each other.  Rounds with other picks follow for those that aren't in the
-pick's class yet, until a round adds no link.  These prefer members that were
-found similar to most of the others.
+First, all members of a bucket are compared with one of them only, which joins
+up most classes.  Then come all pairs that still are in different classes:
+members of a small bucket are compared with each other, and those of large
+buckets with every text that can share enough shingles with them.  To find
+these, shingles are ordered from the rarest to the most frequent.  Similar
+texts share one of their first fifth, and its place in both texts limits how
+many more they can share.  So a passage that many texts have in common brings
+none of them together.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.llm.byte_text import Block, blocks, mixed, words
@@ -33,9 +36,12 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, sixteen sketches of three shingles all differ for one pair in 100,000.
 SKETCHES = 16
 KEPT = 3
-#: After the first round, members of a bucket meet this many picks, if they share this many buckets with a class.
-DRAWS = 4
-LEAST_BANDS = 4
+#: Rounds that compare a bucket's members with one of them, to save comparisons later.
+ROUNDS = 2
+#: Members of buckets up to this size are all compared with each other.
+SMALL = 16
+#: Of the remaining pairs, this many between the same two classes are compared before the others.
+FEW = 8
 LAST = np.uint64(2**64 - 1)
 
 
@@ -132,6 +138,18 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([rows, lists], ["node", "sketches"])
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every shingle of each text (node, copy, text), and how many the text has."""
+    for batch in batches:
+        for block in blocks(batch.column(2)):
+            hashes, text = shingles(block)
+            size = np.bincount(text, minlength=len(block.bounds) - 1)[text]
+            rows = pa.array(text + block.first)
+            arrays = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(size)]
+            arrays.append(pa.array(labelled(hashes, text).view(np.int64)))
+            yield pa.RecordBatch.from_arrays(arrays, ["node", "copy", "size", "shingle"])
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sides = []
@@ -165,39 +183,86 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = written(joined_by_size(rows.withColumnRenamed("doc_id", "node"), members, "node", "left_semi"), "member-texts")
 
     classes = firsts.limit(0).select("node", F.col("node").alias("component"), F.lit(0.0).alias("kinship"))
-    compared = None
-    for turn in count():
-        pairs = _candidates(buckets.join(classes, "node", "left"), turn)
+    compared = remaining = None
+    for turn in range(ROUNDS + 2):
+        if turn < ROUNDS:
+            pairs = _picked_pairs(_classed(buckets, classes, "node", "component"), turn)
+        else:
+            if remaining is None:
+                remaining = written(_remaining_pairs(_classed(buckets, classes, "node", "component"), texts), "remaining-pairs")
+            pairs = _classed(_classed(remaining, classes, "a", "a_class"), classes, "b", "b_class").where("a_class <> b_class")
+            if turn == ROUNDS:
+                between = Window.partitionBy(F.least("a_class", "b_class"), F.greatest("a_class", "b_class"))
+                pairs = pairs.withColumn("nth", F.row_number().over(between.orderBy(F.xxhash64("a", "b")))).where(F.col("nth") <= FEW)
+            pairs = pairs.select("a", "b")
         if compared is not None:
-            pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti")
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
         sides = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
         sides = sides.join(texts.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b")
         found = written(sides.mapInArrow(_compared, "a long, b long, linked boolean"), "compared-pairs")
-        if found.where("linked").isEmpty():
-            break
         compared = found if compared is None else compared.unionByName(found)
-        both = compared.select(F.explode(F.array("a", "b")).alias("node"), F.col("linked").cast("double").alias("linked"))
-        kinship = both.groupBy("node").agg(F.avg("linked").alias("kinship"))
-        classes = written(connected_components(compared.where("linked")).join(kinship, "node"), "classes")
+        if found.where("linked").isEmpty():
+            continue
+        classes = connected_components(compared.where("linked")).withColumn("kinship", F.lit(0.0))
+        if turn + 1 < ROUNDS:
+            both = compared.select(F.explode(F.array("a", "b")).alias("node"), F.col("linked").cast("double").alias("linked"))
+            classes = classes.drop("kinship").join(both.groupBy("node").agg(F.avg("linked").alias("kinship")), "node")
+        classes = written(classes, "classes")
     located = copies.join(firsts, ["k1", "k2"]).join(classes, "node", "left")
     return located.select("doc_id", F.coalesce("component", "node").alias("class_id"))
 
 
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a < b) of a bucket's picks and its members of other classes.
+def _classed(rows: DataFrame, classes: DataFrame, node: str, name: str) -> DataFrame:
+    """`rows` with the class of `node` as `name`, and its kinship; a text without links is its own class."""
+    found = classes.select(F.col("node").alias(node), F.col("component").alias(name), "kinship")
+    return rows.drop("kinship").join(found, node, "left").withColumn(name, F.coalesce(name, node))
+
+
+def _picked_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a < b) of one member of each bucket and its members of other classes.
 
-    The first turn picks one member at random.  Half of the later picks are
-    random too, the others come from the members that most of their partners
-    were linked to: these are close to the text that the others were made from.
+    Preferred is a member that most of its partners were linked to: it is
+    close to the text that the others were made from.
     """
-    grouped = members.withColumn("component", F.coalesce("component", "node"))
-    grouped = grouped.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(DRAWS - 1 if turn else 0))))
-    distance = F.when(F.col("draw") % 2 == 0, -F.round(F.coalesce("kinship", F.lit(0.0)), 1)).otherwise(0.0)
-    order = F.xxhash64(F.lit(turn), "node", *(["band", "draw"] if turn else []))
-    pick = F.min(F.struct(distance, order, F.col("node").alias("a"), F.col("component").alias("own")))
-    picks = grouped.groupBy("band", "sketch", "draw").agg(pick.alias("pick"))
-    pairs = grouped.join(picks, ["band", "sketch", "draw"]).where(F.col("component") != F.col("pick.own"))
-    # At most a pick for each band and draw, so the sets stay small.
-    near = pairs.groupBy("node", "pick.own").agg(F.collect_set("pick.a").alias("a"), F.collect_set("band").alias("bands"))
-    near = near.where(F.size("bands") >= (LEAST_BANDS if turn else 1)).select("node", F.explode("a").alias("a"))
-    return near.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
+    order = F.struct(-F.round(F.coalesce("kinship", F.lit(0.0)), 1), F.xxhash64(F.lit(turn), "node"), "node", "component")
+    picks = members.groupBy("band", "sketch").agg(F.min(order).alias("pick"))
+    picks = picks.select("band", "sketch", F.col("pick.node").alias("other"), F.col("pick.component").alias("own"))
+    return _ordered(members.join(picks, ["band", "sketch"]).where("component <> own"))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
+def _remaining_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (a < b) of different classes that share a bucket and can be similar."""
+    members = written(members.select("band", "sketch", "node", "component").distinct(), "classed-members")
+    sizes = members.groupBy("band", "sketch").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    sizes = written(sizes.where("low < high").select("band", "sketch", "n"), "mixed-buckets")
+    small = members.join(sizes.where(F.col("n") <= SMALL), ["band", "sketch"])
+    others = small.select("band", "sketch", F.col("node").alias("other"), F.col("component").alias("own"))
+    near = _ordered(small.join(others, ["band", "sketch"]).where("node < other and component <> own"))
+    large = members.join(sizes.where(F.col("n") > SMALL), ["band", "sketch"], "left_semi").select("node", "component").distinct()
+    return near.unionByName(_overlapping_pairs(written(large, "large-bucket-members"), texts)).distinct()
+
+
+def _overlapping_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (a < b) of different classes among `members` whose rare shingles allow a similarity of SIMILARITY."""
+    rows = joined_by_size(texts, members.select("node"), "node", "left_semi").select("node", F.xxhash64("text").alias("copy"), "text")
+    every = written(rows.mapInArrow(_shingle_rows, "node long, copy long, size long, shingle long"), "member-shingles")
+    counts = every.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = every.join(counts, "shingle").groupBy("node", "copy", "size").agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("shared"))
+    # Shingles of one text only come before all others.  `left` counts a shingle and those after it.
+    first = ordered.select("node", "size", F.size("shared").alias("shared_size"), F.posexplode("shared").alias("at", "entry"))
+    first = first.select("node", "size", (F.col("shared_size") - F.col("at")).alias("left"), F.col("entry.shingle").alias("shingle"))
+    first = written(first.where(F.col("left") >= SIMILARITY * F.col("size") - 1e-6).join(members, "node"), "rare-shingles")
+
+    # Most members of a shingle may be in one class: the others are compared with all, these not with each other.
+    classes = first.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+    classes = classes.agg(F.count("*").alias("classes"), F.max(F.struct("n", "component"))["component"].alias("main"))
+    mixed_ones = first.join(classes.where("classes > 1"), "shingle")
+    outside = mixed_ones.where("component <> main").drop("main", "classes")
+    columns = {"node": "other", "component": "own", "size": "other_size", "left": "other_left"}
+    pairs = outside.join(first.withColumnsRenamed(columns), "shingle").where("component <> own")
+    most = F.least("left", "other_left")
+    return _ordered(pairs.where(most * (1 + SIMILARITY) >= SIMILARITY * (F.col("size") + F.col("other_size")) - 1e-6))

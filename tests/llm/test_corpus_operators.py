@@ -49,6 +49,18 @@ def test_duplicate_classes_equal_all_pairs(docs, texts):
     assert {r.doc_id: r.class_id for r in order_minhash.duplicate_classes(docs).collect()} == dict(enumerate(group))
 
 
+def test_pairs_hidden_in_a_family_of_less_similar_texts_are_linked(spark):
+    """Invented form letters, 0.75 similar to each other, some of them with a closer copy."""
+    letter, rows = invented(240, 300), []
+    for i in range(300):
+        rows.append(letter + invented(38, 1000 + i))
+    for i in range(0, 300, 10):
+        rows.append(rows[i][:-19] + invented(19, 2000 + i))
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in order_minhash.duplicate_classes(frame).collect()}
+    assert found == {i: i if i < 300 else (i - 300) * 10 for i in range(330)}
+
+
 def test_reordered_text_is_no_near_duplicate():
     words = list(range(200))
     assert order_minhash.similar(words, words[:50] + [999] + words[51:])
