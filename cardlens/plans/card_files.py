@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.outputs import run_dir
+from cardlens.outputs import ensure_checkpoint_dir, run_dir
 from cardlens.plans.reports import max_card_before_year_of
 from cardlens.schema import CARD_COLUMNS, CARD_SCHEMA, CSV_HEADERS
 from cardlens.sources.card_files import (
@@ -20,9 +20,9 @@ from cardlens.sources.card_files import (
     QUARANTINE_COLUMNS,
     outcome_side,
     declared_rows,
+    delivered_columns,
     header_layouts,
     header_report,
-    header_names,
     loaded_rows,
     named_cells,
     outcome_table,
@@ -81,11 +81,16 @@ def csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_lines_inferred(lines: DataFrame) -> DataFrame:
-    """The same of a table of delivered lines."""
-    layouts = header_layouts(lines)
-    names = header_names(layouts)
-    cells = named_cells(lines, layouts, names)
-    return typed_cells(cells, infer_cell_types(cells, names))
+    """The same of a table of delivered lines.
+
+    The headers, one row per file, are written once and serve both passes over
+    the lines: the one that finds the types and the one that casts.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    layouts = header_layouts(lines).select("file_name", "first_arrival", "header").checkpoint()
+    columns = delivered_columns(layouts)
+    cells = named_cells(lines, layouts, columns)
+    return typed_cells(cells, infer_cell_types(cells, list(columns.values())))
 
 
 # Headers the in-place rename turns into canonical names; every other column is kept.

@@ -82,4 +82,4 @@ def card_report_job_outputs(spark: SparkSession, folder: str) -> DataFrame:
     return together.select(
         "table_name", "column_name", "data_type", "file_name", "line_no", "issue_year",
         "card_number", "validity_days", "median_limit", "mode_limit",
-    )
+    )

@@ -19,7 +19,9 @@ loaded, or quarantined with a reason ('header', 'field_count' or 'value').
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,28 +176,53 @@ def line_cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def header_names(layouts: DataFrame) -> list[str]:
-    """Every column name of the earliest deliveries: the expected ones, then the others by name.
-
-    Names that differ in case only are one column, under the first spelling in that order.
-    """
-    found = layouts.select(F.explode("header").alias("h")).where(F.col("h") != "").distinct().collect()
-    names: dict[str, str] = {}
-    for name in [*EXPECTED_HEADERS, *sorted(r.h for r in found)]:
-        names.setdefault(name.lower(), name)
-    return list(names.values())
+def _column_keys(header: Column) -> Column:
+    """For each header field its lower-case name and how many fields up to it bear that name."""
+    names = F.transform(header, F.lower)
+    nth = lambda name, i: F.size(F.filter(F.slice(names, 1, i + 1), lambda other: other == name))
+    return F.transform(names, lambda name, i: F.struct(name.alias("name"), nth(name, i).alias("nth")))
 
 
-def named_cells(lines: DataFrame, layouts: DataFrame, names: list[str]) -> DataFrame:
-    """file_name, line_no and `_cells`: the text under each of `names`, NULL where a file or line lacks it.
+def delivered_columns(layouts: DataFrame) -> dict[tuple[str, int], str]:
+    """A column name for every header field of the earliest deliveries: the expected ones, then the others by name.
 
-    A header that names a column twice counts with its first one.
+    Keyed by lower-case header and its count within the file, so that fields
+    of different files meet whatever their order.  The second field of a name
+    has a 2 after it, and so on; fields without a name are `_c1`, `_c2`.
+    Names that differ in case only are one column, under the first spelling.
     """
-    data = split_lines(lines, layouts, ["header"])
-    header = F.transform("header", F.lower)
-    wanted = F.array(*[F.lit(n.lower()) for n in names])
-    cell = lambda name: F.when(F.array_position(header, name) > 0, F.get("_fields", (F.array_position(header, name) - 1).cast("int")))
-    return data.select("file_name", "line_no", F.explode(F.array(F.transform(wanted, cell))).alias("_cells"))
+    fields = layouts.select(F.explode(F.arrays_zip("header", _column_keys(F.col("header")).alias("key"))).alias("f"))
+    found = fields.groupBy("f.key.name", "f.key.nth").agg(F.min("f.header").alias("header")).collect()
+    columns = {(h.lower(), 1): h for h in EXPECTED_HEADERS}
+    taken = {"file_name", "line_no", *(name for name, _ in columns)}
+    # First fields come first, so that a number never takes the name of another header.
+    for r in sorted(found, key=lambda r: (r.nth > 1 or not r.name, r.header, r.nth)):
+        if (r.name, r.nth) in columns:
+            continue
+        number = r.nth
+        name = r.header if r.name and number == 1 else f"{r.header or '_c'}{number}"
+        while name.lower() in taken:
+            number += 1
+            name = f"{r.header or '_c'}{number}"
+        taken.add(name.lower())
+        columns[r.name, r.nth] = name
+    return columns
+
+
+def named_cells(lines: DataFrame, layouts: DataFrame, columns: Iterable[tuple[str, int]]) -> DataFrame:
+    """file_name, line_no and `_cells`: the text under each of `columns`, NULL where a file or line lacks it.
+
+    `columns` are keys of `delivered_columns`.  Their places are looked up once per file.
+    """
+    wanted = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(nth).alias("nth")) for name, nth in columns])
+    keys = F.coalesce(_column_keys(F.col("header")), F.array().cast("array<struct<name:string,nth:int>>"))
+    places = F.explode(F.array(keys)).alias("keys")
+    placed = layouts.select("file_name", "first_arrival", places).select(
+        "file_name", "first_arrival", F.transform(wanted, lambda key: F.array_position("keys", key).cast("int")).alias("places")
+    )
+    data = split_lines(lines, placed, ["places"])
+    cells = F.transform("places", lambda place: F.get("_fields", place - 1))
+    return data.select("file_name", "line_no", F.explode(F.array(cells)).alias("_cells"))
 
 
 def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:

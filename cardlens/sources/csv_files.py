@@ -49,19 +49,24 @@ def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType = CSV
 
 _INT = r"^[+-]?[0-9]+\z"
 
+#: How text that Spark can cast to a double begins.  A failed cast costs far more than this test.
+_NUMERIC = r"^\s*[+-]?(?:[.0-9]|(?i:nan|inf))"
+
 #: What a cell's text fits, one bit each.
 INT, BIGINT, WHOLE, DOUBLE, DATE = 1, 2, 4, 8, 16
 
 
 def _fits(cell: Column) -> Column:
-    """The types that a non-empty cell fits, as bits; NULL for an empty one."""
+    """The types that a non-empty cell fits, as bits."""
+    number = cell.try_cast("bigint")
     whole = (
-        F.when(cell.try_cast("int").isNotNull(), INT | BIGINT | WHOLE | DOUBLE)
-        .when(cell.try_cast("bigint").isNotNull(), BIGINT | WHOLE | DOUBLE)
+        F.when(number.between(-(2**31), 2**31 - 1), INT | BIGINT | WHOLE | DOUBLE)
+        .when(number.isNotNull(), BIGINT | WHOLE | DOUBLE)
         .otherwise(WHOLE | DOUBLE)
     )
-    other = F.when(cell.rlike(MONTH_PATTERN), DATE).when(cell.try_cast("double").isNotNull(), DOUBLE).otherwise(0)
-    return F.when(cell != "", F.when(cell.rlike(_INT), whole).otherwise(other))
+    double = cell.rlike(_NUMERIC) & cell.try_cast("double").isNotNull()
+    other = F.when(cell.rlike(MONTH_PATTERN), DATE).when(double, DOUBLE).otherwise(0)
+    return F.when(cell.rlike(_INT), whole).otherwise(other)
 
 
 def infer_cell_types(cells: DataFrame, names: list[str]) -> dict[str, str]:
@@ -70,20 +75,16 @@ def infer_cell_types(cells: DataFrame, names: list[str]) -> dict[str, str]:
     A column is the narrowest type every non-empty cell fits, in that order;
     whole numbers too long for bigint become a decimal wide enough for the
     longest.  A column with no values is string.  Each cell is looked at once;
-    one aggregation returns one row to the driver.
+    one aggregation, combined inside each task, returns a row per column.
     """
-    digits = lambda c: F.when(c.rlike(_INT) & (F.length(c) > 18), F.length(F.ltrim(c, F.lit("+-"))))
-    seen = cells.select(
-        F.explode(F.array(F.struct(F.transform("_cells", _fits).alias("fits"), F.transform("_cells", digits).alias("digits")))).alias("s")
-    )
-    aggs = [F.bit_and(F.col("s.fits")[i]).alias(f"fits{i}") for i in range(len(names))]
-    aggs += [F.max(F.col("s.digits")[i]).alias(f"digits{i}") for i in range(len(names))]
-    row = seen.agg(*aggs).first()
-    return {name: _type_of(row[f"fits{i}"], row[f"digits{i}"]) for i, name in enumerate(names)}
+    cell = F.col("cell")
+    digits = F.when((F.length(cell) > 18) & cell.rlike(_INT), F.length(F.ltrim(cell, F.lit("+-"))))
+    by_column = cells.select(F.posexplode("_cells").alias("column", "cell")).where(cell != "").groupBy("column")
+    found = {r.column: r for r in by_column.agg(F.bit_and(_fits(cell)).alias("fits"), F.max(digits).alias("digits")).collect()}
+    return {name: _type_of(found[i].fits, found[i].digits) if i in found else "string" for i, name in enumerate(names)}
 
 
-def _type_of(fits: int | None, digits: int | None) -> str:
-    fits = fits or 0
+def _type_of(fits: int, digits: int | None) -> str:
     if fits & WHOLE and not fits & BIGINT and digits and digits <= 38:
         return f"decimal({digits},0)"
     return next((t for t, bit in (("int", INT), ("bigint", BIGINT), ("double", DOUBLE), ("date", DATE)) if fits & bit), "string")

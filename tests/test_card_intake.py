@@ -22,7 +22,7 @@ def test_fields_keep_unexpected_repeated_and_unpaired_columns(spark):
         ("a.csv", 3, 1, "Card Number", "2"), ("a.csv", 3, 2, "Level", None), ("a.csv", 3, 3, "Level", None),
         ("a.csv", 5, 1, "Card Number", "3"), ("a.csv", 5, 2, "Level", "x"), ("a.csv", 5, 3, "Level", "y"),
         ("a.csv", 5, 4, None, "z"),
-    ]
+    ]
 
 
 def test_audit_counts_each_fault(spark):

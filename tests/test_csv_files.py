@@ -99,10 +99,32 @@ def test_every_delivered_column_is_read_under_its_own_header(spark):
     lines = [
         ("a", 1, HEADER + ",Card Level"), ("a", 2, GOOD[0] + ",Gold"),
         ("b", 1, "Country Code,Card Number"), ("b", 2, "7,42"), ("b", 3, ",43"),
-    ]
+    ]
     table = spark.createDataFrame(lines, "file_name string, line_no int, line string").selectExpr("*", "timestamp'2024-01-01' arrived_at")
     read = read_lines_inferred(table)
     types = dict(read.dtypes)
     assert (types["Card Level"], types["Country Code"], types["Card Number"], types["Issue Date"]) == ("string", "int", "bigint", "date")
     got = [tuple(r) for r in read.select("Card Level", "Country Code", "Card PIN").orderBy("file_name", "line_no").collect()]
     assert got[0][:2] == ("Gold", None) and got[0][2] is not None and got[1:] == [(None, 7, None), (None, None, None)]
+
+
+def test_repeated_and_nameless_columns_keep_their_values_under_numbered_names(spark):
+    """Two invented files that repeat a header, differ in case, leave headers empty and use a name the read needs itself."""
+    from cardlens.plans.card_files import read_lines_inferred
+
+    lines = [
+        ("a", 1, "Level,Card Number,level,,Level2,"), ("a", 2, "1,42,x,7,2,8"),
+        ("b", 1, ",LEVEL,line_no,Card Number,Card Number"), ("b", 2, "9,3,q,43,44"), ("b", 3, "5"),
+        ("c", 2, "no header"),
+    ]
+    table = spark.createDataFrame(lines, "file_name string, line_no int, line string").selectExpr("*", "timestamp'2024-01-01' arrived_at")
+    read = read_lines_inferred(table)
+    names = ["file_name", "line_no", "Card Number", "Card Number2", "LEVEL", "level3", "Level2", "_c1", "_c2", "line_no2"]
+    assert {c for c in read.columns if c in names} == set(names)
+    assert len(read.columns) == len({c.lower() for c in read.columns}) == 2 + 10 + 7
+    assert sorted(rows(read.select(*names))) == [
+        ("a", 2, 42, None, 1, "x", 2, 7, 8, None),
+        ("b", 2, 43, 44, 3, None, None, 9, None, "q"),
+        ("b", 3, None, None, None, None, None, 5, None, None),
+        ("c", 2, None, None, None, None, None, None, None, None),
+    ]

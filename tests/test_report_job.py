@@ -27,7 +27,7 @@ def test_report_job_writes_every_report(spark, scratch):
     assert sorted(read["card_schema"]) == sorted(zip(CARD_COLUMNS, types))
     assert sorted(read["card_validity"]) == [
         ("a.csv", 2, 41, 366), ("a.csv", 3, 42, -30), ("a.csv", 4, 43, None), ("a.csv", 5, 44, None), ("a.csv", 6, 45, 366)
-    ]
+    ]
     assert read["limit_summary"] == [(300.0, 300)]
     assert read["max_card_before_year"] == [(2022, 43), (2020, 42)]
     assert sorted(read["min_card_by_year"], key=str) == [(2020, 41), (2022, 43), (2024, 45), (None, 44)]
