@@ -84,7 +84,7 @@ def format_branches(messages: DataFrame, branches: int = 1, loss_role: str = "as
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
-    )
+    )
     paths = branch_paths(rows)
     scored = paths.join(rows.select("tree_id", "node_id", "score"), ["tree_id", "node_id"])
     scores = scored.groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("branch_score"))
@@ -97,7 +97,7 @@ def format_branches(messages: DataFrame, branches: int = 1, loss_role: str = "as
     return turns.select(
         "tree_id", "leaf_id", "branch_rank", "branch_score",
         F.flatten(F.transform("turns", lambda t: _segments(t, loss_role))).alias("segments"),
-    )
+    )
 
 
 def _segments(turn: Column, loss_role: str) -> Column:

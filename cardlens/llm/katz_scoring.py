@@ -382,7 +382,7 @@ def katz_scores(docs: DataFrame, training: Column) -> DataFrame:
         (F.col("known") + (c > 0).cast("long")).alias("known"),
         (F.col("base") + F.when(F.col("rare") == 1, F.log10((c + 1.0) / (head.tokens + head.distinct + 1))).otherwise(0.0)).alias("base"),
         (F.col("score") + F.when(F.col("rare") == 1, word).otherwise(0.0)).alias("score"),
-    )
+    )
     double = _pair_rows(rows, head, pairs, others, parts)
     zero = F.lit(0).cast("long")
     double = double.select("doc_id", zero.alias("n"), zero.alias("known"), F.lit(0.0).alias("base"), "score")

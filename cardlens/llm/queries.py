@@ -42,7 +42,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     messages = numbered.select(
         F.col("conv_id").alias("tree_id"), "node_id", "role", "text", F.lit(0.0).alias("score"),
         F.when(F.col("node_id") > 1, F.col("node_id") - 1).alias("parent_id"),
-    )
+    )
     # Written once: formatting reads the messages several times.
     chats = chat_trees.format_branches(written(messages, "chat-messages"))
     read = chats.select(

@@ -149,7 +149,7 @@ def _compare(group: pa.Table) -> pa.Table:
         "run": group["run"].take(pa.array(run[begins])),
         "from": pa.array(at[begins]),
         "to": pa.array(at[ends] + LENGTH),
-    })
+    })
 
 
 def repeated_ranges(rows: DataFrame) -> DataFrame:
