@@ -10,6 +10,7 @@ from cardlens.functions.columns import (
     parse_month,
     query_clock_expr,
     query_clock_func,
+    utc_date,
     validity_days,
 )
 from cardlens.functions.csv_text import (
@@ -37,5 +38,6 @@ __all__ = [
     "query_clock_expr",
     "query_clock_func",
     "strip_line_end",
+    "utc_date",
     "validity_days",
 ]

@@ -32,6 +32,11 @@ def issue_month(issue_date: ColumnOrName = "issue_date") -> Column:
     return F.trunc(_col(issue_date), "month")
 
 
+def utc_date(at: ColumnOrName = "received_at") -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(at)) / 86400).cast("int"))
+
+
 def validity_days(
     expiry_date: ColumnOrName = "expiry_date", issue_date: ColumnOrName = "issue_date"
 ) -> Column:

@@ -83,6 +83,17 @@ def parse_month_cell(cell: Column) -> Column:
     )
 
 
+def repaired_month(cell: Column) -> Column:
+    """`M/yyyy` and `yyyy-MM` rewritten as `MM/yyyy`; any other text unchanged."""
+    padded = F.regexp_replace(cell, r"^([1-9]/[0-9]{4})\z", "0$1")
+    return F.regexp_replace(padded, r"^([0-9]{4})-([0-9]{2})\z", "$2/$1")
+
+
+def repaired_whole_number(cell: Column) -> Column:
+    """Digits without a decimal part that is all zeros, as in `2500.00`; any other text unchanged."""
+    return F.regexp_replace(cell, r"^([0-9]+)\.0+\z", "$1")
+
+
 def parse_text_cell(cell: Column) -> Column:
     """Text kept verbatim, spaces included; an empty cell is NULL."""
     return F.when(cell != "", cell)

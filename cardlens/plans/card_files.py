@@ -135,15 +135,23 @@ def _typed_sql(column: str, cell: str) -> str:
     return f"nullif({cell}, '')"
 
 
-def _parsed_sql() -> str:
-    cells = ",\n       ".join(f"{_cell_sql(h)} AS c_{c}" for h, c in CSV_HEADERS.items())
+def _repaired_sql(column: str, cell: str) -> str:
+    if column in ("issue_date", "expiry_date"):
+        padded = f"regexp_replace({cell}, '^([1-9]/[0-9]{{4}})$', '0\\1')"
+        return f"regexp_replace({padded}, '^([0-9]{{4}})-([0-9]{{2}})$', '\\2/\\1')"
+    return f"regexp_replace({cell}, '^([0-9]+)[.]0+$', '\\1')" if column == "credit_limit" else cell
+
+
+def _parsed_sql(repair: bool = False) -> str:
+    cell = lambda h, c: _repaired_sql(c, _cell_sql(h)) if repair else _cell_sql(h)
+    cells = ",\n       ".join(f"{cell(h, c)} AS c_{c}" for h, c in CSV_HEADERS.items())
     typed = ",\n       ".join(f"{_typed_sql(c, 'c_' + c)} AS {c}" for c in CARD_COLUMNS)
     bad = " OR ".join(
         f"(c_{c} <> '' AND {_typed_sql(c, 'c_' + c)} IS NULL)"
         for c in CARD_COLUMNS
         if CARD_SCHEMA[c].dataType.simpleString() != "string"
     )
-    header_ok = " AND ".join(f"list_position(header, {_quoted(h)}) > 0" for h in EXPECTED_HEADERS)
+    header_ok = " AND ".join(f"list_position(header, {_quoted(h)}) > 0" for h in (["Card Number"] if repair else EXPECTED_HEADERS))
     return f"""
 WITH first AS (SELECT file_name, min(arrived_at) AS first_arrival FROM card_file_lines GROUP BY 1),
 lines AS (
@@ -175,6 +183,7 @@ PARSED_CARD_LINES_SQL = _parsed_sql()
 LOAD_CARD_FILES_SQL = (
     f"SELECT {', '.join(LOADED_COLUMNS)} FROM ({PARSED_CARD_LINES_SQL}) WHERE reason IS NULL"
 )
+REPAIRED_CARD_LINES_SQL = _parsed_sql(repair=True)
 QUARANTINE_CARD_LINES_SQL = (
     f"SELECT {', '.join(QUARANTINE_COLUMNS)} FROM ({PARSED_CARD_LINES_SQL}) WHERE reason IS NOT NULL"
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardlens.functions.columns import utc_date
 from cardlens.operators.dedupe import latest_per_key
 from cardlens.plans.reports import CARD_MASTER_UPSERT_SQL
 from cardlens.schema import CARD_COLUMNS
@@ -52,6 +53,77 @@ FROM marked WHERE changed
 """
 
 
+#: What can move a bank's total limit, and whether it raises it.
+_MOVES = {"added": 1, "raised": 1, "lowered": -1, "moved_in": 1, "moved_out": -1}
+
+
+def limit_rollforward(versions: DataFrame) -> DataFrame:
+    """issuer, month, opening, the sums of each kind of move, and closing, from the versions of `card_versions`.
+
+    A card's first version adds its limit to its issuer; a later one raises or
+    lowers it, or moves the card from one issuer to another.  Months are those
+    in which a version of the issuer begins or ends, in UTC.  A NULL limit
+    counts as 0 and NULL is an issuer like any other.  Moves are summed inside
+    each task, so the running total of an issuer covers one row per month.
+    """
+    now = F.struct("issuer", F.coalesce(F.col("credit_limit"), F.lit(0)).cast("long").alias("limit")).alias("now")
+    by_time = Window.partitionBy("card_number").orderBy("valid_from")
+    steps = versions.select("card_number", "valid_from", now).withColumn("before", F.lag("now").over(by_time))
+
+    def entry(issuer: str, move: str, amount: Column) -> Column:
+        return F.struct(F.col(issuer).alias("issuer"), *[(amount if m == move else F.lit(0).cast("long")).alias(m) for m in _MOVES])
+
+    change = F.col("now.limit") - F.col("before.limit")
+    moves = (
+        F.when(F.col("before").isNull(), F.array(entry("now.issuer", "added", F.col("now.limit"))))
+        .when(
+            ~F.col("now.issuer").eqNullSafe(F.col("before.issuer")),
+            F.array(
+                entry("before.issuer", "moved_out", F.col("before.limit")),
+                entry("now.issuer", "moved_in", F.col("now.limit")),
+            ),
+        )
+        .when(change < 0, F.array(entry("now.issuer", "lowered", -change)))
+        .otherwise(F.array(entry("now.issuer", "raised", change)))
+    )
+    month = F.trunc(utc_date("valid_from"), "month").alias("month")
+    monthly = steps.select(month, F.inline(moves)).groupBy("issuer", "month").agg(*[F.sum(m).alias(m) for m in _MOVES])
+    net = sum(F.col(m) * sign for m, sign in _MOVES.items())
+    closing = F.sum(net).over(Window.partitionBy("issuer").orderBy("month"))
+    return monthly.select("issuer", "month", (closing - net).alias("opening"), *_MOVES, closing.alias("closing"))
+
+
+def credit_limit_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    """How each bank's total credit limit moved from month to month."""
+    return limit_rollforward(card_versions(read_card_records(spark, folder)))
+
+
+CREDIT_LIMIT_ROLLFORWARD_SQL = f"""
+WITH versions AS (SELECT *, coalesce(credit_limit, 0) AS l FROM ({CARD_MASTER_HISTORY_SQL})),
+steps AS (
+  SELECT date_trunc('month', CAST(valid_from AT TIME ZONE 'UTC' AS DATE)) AS month, issuer, l, lag(issuer) OVER w AS old_issuer,
+         lag(l) OVER w AS old, row_number() OVER w = 1 AS is_first
+  FROM versions WINDOW w AS (PARTITION BY card_number ORDER BY valid_from)),
+moves AS (
+  SELECT issuer, month, CASE WHEN is_first THEN l ELSE 0 END AS added,
+         CASE WHEN NOT is_first AND issuer IS NOT DISTINCT FROM old_issuer THEN greatest(l - old, 0) ELSE 0 END AS raised,
+         CASE WHEN NOT is_first AND issuer IS NOT DISTINCT FROM old_issuer THEN greatest(old - l, 0) ELSE 0 END AS lowered,
+         CASE WHEN NOT is_first AND issuer IS DISTINCT FROM old_issuer THEN l ELSE 0 END AS moved_in, 0 AS moved_out
+  FROM steps
+  UNION ALL
+  SELECT old_issuer, month, 0, 0, 0, 0, old FROM steps WHERE NOT is_first AND issuer IS DISTINCT FROM old_issuer),
+monthly AS (
+  SELECT issuer, CAST(month AS DATE) AS month, {", ".join(f"CAST(sum({m}) AS BIGINT) AS {m}" for m in _MOVES)}
+  FROM moves GROUP BY ALL),
+closed AS (
+  SELECT *, CAST(sum(added + raised + moved_in - lowered - moved_out) OVER (PARTITION BY issuer ORDER BY month) AS BIGINT) AS closing
+  FROM monthly)
+SELECT issuer, month, coalesce(lag(closing) OVER (PARTITION BY issuer ORDER BY month), 0) AS opening,
+       {", ".join(_MOVES)}, closing
+FROM closed
+"""
+
+
 def _month_start_from(date: Column) -> Column:
     """The first day of a month that is `date` or follows it."""
     return F.when(F.dayofmonth(date) == 1, date).otherwise(F.add_months(F.trunc(date, "month"), 1))

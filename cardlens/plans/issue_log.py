@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.functions.columns import issue_year
+from cardlens.functions.columns import issue_year, utc_date
 from cardlens.operators.ranking import first_record_per_group, rank_within_groups
 from cardlens.operators.stats import card_number_extremes
-from cardlens.sources.card_records import read_issued_cards
+from cardlens.sources.card_records import read_card_records, read_issued_cards
 
 
 def lowest_issued_card_per_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +41,31 @@ def rank_issued_cards_in_year(spark: SparkSession, folder: str) -> DataFrame:
         "issue_date", "card_number", issue_year().alias("issue_year")
     )
     return rank_within_groups(df, ["issue_year"], [F.col("card_number").asc_nulls_first()])
+
+
+def with_issue_day(records: DataFrame, issued: DataFrame) -> DataFrame:
+    """`records` with `issued_on`: the card's latest issue date in `issued` by the UTC day the record was received.
+
+    NULL where the record has no card number, or the log has no issue of the
+    card up to that day.  The log is first reduced to the set of issue dates of
+    each card, inside each task.  A set holds a day once and so stays small
+    however often the log repeats a card, and each record meets one row.
+    """
+    dates = issued.where(F.col("card_number").isNotNull()).groupBy("card_number").agg(F.collect_set("issue_date").alias("_dates"))
+    received = utc_date("received_at")
+    latest = F.array_max(F.filter("_dates", lambda date: date <= received))
+    return records.join(dates, "card_number", "left").select(*[records[c] for c in records.columns], latest.alias("issued_on"))
+
+
+def add_issue_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Every card record with the exact day of the card's latest issue when the record arrived."""
+    return with_issue_day(read_card_records(spark, folder), read_issued_cards(spark, folder))
+
+
+ADD_ISSUE_DAY_SQL = """
+WITH records AS (SELECT row_number() OVER () AS id, * FROM card_records),
+issues AS (
+  SELECT id, max(i.issue_date) AS issued_on FROM records r JOIN issued_cards i
+  ON r.card_number = i.card_number AND i.issue_date <= CAST(r.received_at AT TIME ZONE 'UTC' AS DATE) GROUP BY id)
+SELECT records.* EXCLUDE id, issued_on FROM records LEFT JOIN issues USING (id)
+"""

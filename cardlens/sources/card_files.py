@@ -19,7 +19,9 @@ loaded, or quarantined with a reason ('header', 'field_count' or 'value').
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ from cardlens.functions.csv_text import (
     parse_long_cell,
     parse_month_cell,
     parse_text_cell,
+    repaired_month,
+    repaired_whole_number,
     strip_line_end,
 )
 from cardlens.schema import CARD_COLUMNS, CARD_SCHEMA, CSV_HEADERS
@@ -147,12 +151,13 @@ def split_lines(lines: DataFrame, layouts: DataFrame, columns: list[str]) -> Dat
     )
 
 
-def line_cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def line_cells(lines: DataFrame, layouts: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Non-blank data lines of each earliest delivery with their raw cells.
 
     Columns: file_name, line_no, line (as stored), header_ok, field_count,
-    header_fields and `cell_<column>` (the text of the column's field, NULL
-    when the header lacks the column or the line is too short).
+    header_fields, `cell_<column>` (the text of the column's field, NULL
+    when the header lacks the column or the line is too short) and the columns
+    of the layout that `keep` names.
     """
     data = split_lines(lines, layouts, ["header_fields"] + [_pos(c) for c in CARD_COLUMNS])
     n = F.size("_fields")
@@ -173,6 +178,7 @@ def line_cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         n.cast("int").alias("field_count"),
         "header_fields",
         *cells,
+        *keep,
     )
 
 
@@ -225,6 +231,21 @@ def named_cells(lines: DataFrame, layouts: DataFrame, columns: Iterable[tuple[st
     return data.select("file_name", "line_no", F.explode(F.array(cells)).alias("_cells"))
 
 
+def _typed(parsers: Mapping[str, Callable[[Column], Column]]) -> dict[str, Column]:
+    return {c: parsers[c](F.col(f"cell_{c}")) for c in CARD_COLUMNS}
+
+
+def _reason(header_ok: Column, typed: dict[str, Column]) -> Column:
+    """Why a line of `line_cells` doesn't load; NULL for one that does."""
+    misfit = lambda c: F.coalesce((F.col(f"cell_{c}") != "") & typed[c].isNull(), F.lit(False))
+    any_misfit = reduce(or_, [misfit(c) for c in CARD_COLUMNS if CELL_PARSERS[c] is not parse_text_cell])
+    return (
+        F.when(~header_ok, F.lit(REASON_HEADER))
+        .when(F.col("field_count") != F.col("header_fields"), F.lit(REASON_FIELD_COUNT))
+        .when(any_misfit, F.lit(REASON_VALUE))
+    )
+
+
 def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every non-blank data line of each earliest delivery, parsed.
 
@@ -232,30 +253,41 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     (NULL where a cell is empty, missing or does not parse) and `reason`
     (NULL for a line that loads).
     """
-    cells = line_cells(lines, layouts)
-    typed = {c: CELL_PARSERS[c](F.col(f"cell_{c}")) for c in CARD_COLUMNS}
-    bad_cell = [
-        F.coalesce((F.col(f"cell_{c}") != "") & typed[c].isNull(), F.lit(False))
-        for c in CARD_COLUMNS
-        if CELL_PARSERS[c] is not parse_text_cell
-    ]
-    any_bad = bad_cell[0]
-    for b in bad_cell[1:]:
-        any_bad = any_bad | b
-    reason = (
-        F.when(~F.col("header_ok"), F.lit(REASON_HEADER))
-        .when(F.col("field_count") != F.col("header_fields"), F.lit(REASON_FIELD_COUNT))
-        .when(any_bad, F.lit(REASON_VALUE))
-    )
-    return cells.select(
+    typed = _typed(CELL_PARSERS)
+    return line_cells(lines, layouts).select(
         "file_name",
         "line_no",
         "line",
         *[typed[c].alias(c) for c in CARD_COLUMNS],
-        reason.alias("reason"),
+        _reason(F.col("header_ok"), typed).alias("reason"),
     )
 
 
+# Parsers that also accept cells whose meaning is certain though their form is not the agreed one.
+REPAIRING_PARSERS = CELL_PARSERS | {
+    "issue_date": lambda cell: parse_month_cell(repaired_month(cell)),
+    "expiry_date": lambda cell: parse_month_cell(repaired_month(cell)),
+    "credit_limit": lambda cell: parse_int_cell(repaired_whole_number(cell)),
+}
+
+
+def reparse_rejected(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The lines that `parse_lines` rejects, parsed again with repairs.
+
+    Columns: file_name, line_no, line, the ten card columns and `problem`.  A
+    line whose problem is NULL loads now; for the others the card columns are
+    NULL.  Columns other than the card number may be missing from the header,
+    and cells may have the forms that REPAIRING_PARSERS accepts.
+    """
+    strict = _reason(F.col("header_ok"), _typed(CELL_PARSERS))
+    rejected = line_cells(lines, layouts, [_pos("card_number")]).where(strict.isNotNull())
+    typed = _typed(REPAIRING_PARSERS)
+    problem = _reason(F.col(_pos("card_number")) > 0, typed)
+    card = F.when(problem.isNull(), F.struct(*[typed[c].alias(c) for c in CARD_COLUMNS]))
+    parsed = rejected.select("file_name", "line_no", "line", card.alias("card"), problem.alias("problem"))
+    return parsed.select("file_name", "line_no", "line", *[F.col(f"card.{c}").alias(c) for c in CARD_COLUMNS], "problem")
+
+
 def parse_card_files(lines: DataFrame) -> DataFrame:
     """`parse_lines` over the earliest delivery of every file in `lines`."""
     return parse_lines(lines, header_layouts(lines))

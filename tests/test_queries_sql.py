@@ -6,7 +6,18 @@ import math
 import duckdb
 import pytest
 
-from cardlens.plans import card_files, card_history, card_intake, cards, issue_log, reports, streams
+from cardlens.plans import (
+    activity,
+    card_files,
+    card_history,
+    card_intake,
+    card_recovery,
+    cards,
+    holders,
+    issue_log,
+    reports,
+    streams,
+)
 
 CASES = {
     "canonical_cards": (cards.canonical_cards, cards.CANONICAL_CARDS_SQL),
@@ -53,6 +64,10 @@ CASES = {
     "reconcile_issue_log": (card_history.reconcile_issue_log, card_history.RECONCILE_ISSUE_LOG_SQL),
     "audit_card_files": (card_intake.audit_card_files, card_intake.AUDIT_CARD_FILES_SQL),
     "card_intake_job": (card_intake.card_intake_job, card_intake.CARD_INTAKE_JOB_SQL),
+    "recover_rejected_lines": (card_recovery.recover_rejected_lines, card_recovery.RECOVER_REJECTED_LINES_SQL),
+    "credit_limit_rollforward": (card_history.credit_limit_rollforward, card_history.CREDIT_LIMIT_ROLLFORWARD_SQL),
+    "add_issue_day": (issue_log.add_issue_day, issue_log.ADD_ISSUE_DAY_SQL),
+    "similar_holder_names": (holders.similar_holder_names, holders.SIMILAR_HOLDER_NAMES_SQL),
     "stream_load_card_files": (streams.stream_load_card_files, card_files.LOAD_CARD_FILES_SQL),
     "stream_card_extremes_by_year": (streams.stream_card_extremes_by_year, reports.MIN_MAX_CARD_BY_YEAR_SQL),
     "stream_limit_median_mode": (streams.stream_limit_median_mode, reports.LIMIT_MEDIAN_MODE_SQL),
@@ -96,3 +111,10 @@ def test_query_matches_sql(spark, folder, duck, name):
         assert got == want
     else:
         assert sorted(got, key=_key) == sorted(want, key=_key)
+
+
+def test_active_cards_stay_near_the_exact_numbers(spark, folder, duck):
+    got = {r[:2]: r[2:] for r in map(tuple, activity.active_cards_by_issuer(spark, folder).collect())}
+    want = {r[:2]: r[2:] for r in duck.execute(activity.ACTIVE_CARDS_BY_ISSUER_SQL).fetchall()}
+    assert got.keys() == want.keys()
+    assert all(abs(g - w) <= max(1, 0.05 * w) and (w or not g) for k in want for g, w in zip(got[k], want[k]))
