@@ -22,7 +22,7 @@ from cardlens.llm.tables import written
 
 #: Scores are exact to this many steps a unit of each component.
 STEPS = 256
-SHARD_ROWS = 8_192
+SHARD_ROWS = 4_096
 #: Sampled centres, at most: what the driver and every task hold of the vectors.
 MOST_CENTRES = 1_024
 BLOCK_ANCHORS = 4_096
@@ -80,8 +80,15 @@ class CoverTree:
         `allowed(i, rows)` tells which rows query i may return.  Yields (query,
         window, rows, scores); with equal scores at the end, all such rows.
         """
-        products = queries.astype(float) @ self.centres.T
-        reach = np.linalg.norm(queries.astype(float), axis=1)[:, None] * self.radii + 1e-9 * np.abs(products)
+        floats = queries.astype(float)
+        length = np.linalg.norm(floats, axis=1)
+        products = floats @ self.centres.T
+        reach = length[:, None] * self.radii + 1e-9 * np.abs(products)
+        if length.max() * np.sqrt(self.square) < 2**52:  # Then sums of doubles are exact too, and much faster.
+            queries, points = floats, self.points.astype(float)
+        else:
+            points = self.points
+        own = [points[rows] for *_, rows in self.nodes]
         highest, lowest = products + reach, products - reach
         for i, wanted in enumerate(windows):
             found = [(np.arange(0), np.arange(0))] * len(wanted)
@@ -94,7 +101,7 @@ class CoverTree:
                 _, _, children, rows = self.nodes[node]
                 for child in children:
                     heapq.heappush(heap, (-highest[i, child], child))
-                scores = self.points[rows] @ queries[i]
+                scores = (own[node] @ queries[i]).astype(np.int64)
                 some = (scores >= min(floors)) & allowed(i, rows)
                 rows, scores = rows[some], scores[some]
                 for w, (_, high) in enumerate(wanted):

@@ -13,6 +13,7 @@ from cardlens.llm import (
     html_extraction,
     katz_scoring,
     order_minhash,
+    quality_rules,
     repeated_spans,
     source_mixing,
     vantage_trees,
@@ -120,3 +121,12 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a passage of the benchmark, with the passage's item."""
     return decontamination.benchmark_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """What rules count in every document, and whether it is kept: neither very short nor mostly repetition, and likely good."""
+    judged = quality_rules.judge_quality(table(spark, folder, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    kept = ~failed & (F.col("quality") >= 0.5)
+    return judged.select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "quality")
