@@ -13,6 +13,7 @@ from cardlens.llm import (
     html_extraction,
     katz_scoring,
     order_minhash,
+    periodic_runs,
     quality_rules,
     repeated_spans,
     source_mixing,
@@ -130,3 +131,28 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     kept = ~failed & (F.col("quality") >= 0.5)
     return judged.select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "quality")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the one with the most periods, and digests of all and of what is left."""
+    found = periodic_runs.collapse_runs(docs)
+    # Runs are compared by periods, by cross-multiplying; the first of equal ones stays.
+    better = lambda best, r: best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"])
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    best = F.aggregate("runs", none, lambda best, r: F.when(better(best, r), r).otherwise(best))
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    lines = F.transform("runs", lambda r: F.concat(line(r), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.explode(F.array(best)).alias("best"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id",
+        "n_runs",
+        "best.*",
+        F.call_function("div", F.col("best.length") * 1000, F.col("best.period")).alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
