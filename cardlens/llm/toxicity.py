@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from sys import intern
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardlens.llm.tables import written
+
 #: English insults that count even where no labelled text holds them.
 INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
 #: Harmless phrases around such words.
@@ -40,6 +43,8 @@ INVISIBLE = dict.fromkeys([0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF])
 TABLE = FULL_WIDTH | PUNCTUATION | INVISIBLE | str.maketrans(*LOOKALIKES) | str.maketrans(*SIGNS)
 
 PREFIX_CHARS = range(3, 9)
+#: Entries that a task counts before it passes them on.
+HELD_ENTRIES = 200_000
 
 
 def folded(text: str | None) -> str:
@@ -78,7 +83,13 @@ def features(text: str | None, found) -> tuple[float, float]:
             spared.append((start, end))
         else:
             hits[start] = max(weight, hits.get(start, 0.0))  # one word counts once
-    total = sum(w for s, w in hits.items() if not any(a <= s < b for a, b in spared))
+    spared.sort(reverse=True)
+    total, until = 0.0, -1
+    for start in sorted(hits):
+        while spared and spared[-1][0] <= start:
+            until = max(until, spared.pop()[1])
+        if start >= until:
+            total += hits[start]
     return math.log1p(total), math.log1p(100 * total / (1 + text.count(" "))) if total else 0.0
 
 
@@ -97,27 +108,60 @@ def entries(words: set[str]) -> set[str]:
     return {w + " " for w in words} | {w[:k] for w in words for k in PREFIX_CHARS if k < len(w)}
 
 
-def learned_weights(toxic: list[set[str]], clean: list[set[str]], least: int = 3, covers: int = 4) -> dict[str, float]:
+def count_entries(sample: DataFrame) -> DataFrame:
+    """entry, toxic and clean: how many texts of each label in `sample` hold each word or word beginning."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {0: Counter(), 1: Counter()}
+
+        def flush() -> pa.RecordBatch:
+            found = list(held[0].keys() | held[1].keys())
+            rows = pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.string()), *(pa.array([held[k][e] for e in found], pa.int64()) for k in (1, 0))],
+                ["entry", "toxic", "clean"],
+            )
+            held[0].clear(), held[1].clear()
+            return rows
+
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
+                held[toxic].update(entries(set(folded(text.as_py()).split())))
+                if len(held[0]) + len(held[1]) > HELD_ENTRIES:
+                    yield flush()
+        yield flush()
+
+    counted = sample.mapInArrow(count, "entry string, toxic long, clean long")
+    return counted.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def learned_weights(sample: DataFrame, least: int = 3, covers: int = 4) -> dict[str, float]:
     """Words and word beginnings that mark toxic texts, found greedily, with log-odds as weights.
 
     A text is explained once `covers` entries are in it; an entry must mark
-    `least` texts that aren't explained yet.
+    `least` texts that aren't explained yet.  Entries are counted in Spark, and
+    the driver sees only those that can enter the lexicon.
     """
-    counts = Counter(p for t in toxic for p in entries(t))
-    harmless = Counter()
-    for words in clean:
-        harmless.update(p for p in entries(words) if counts.get(p, 0) >= least)
+    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     # An entry may mark clean texts at a tenth of the rate at which it marks toxic ones.
-    share = 0.1 * max(1, len(clean)) / max(1, len(toxic))
-    total = {p: n for p, n in counts.items() if n >= least and harmless[p] <= share * n}
-    left = [[{p for p in entries(t) if p in total}, covers] for t in toxic]
+    share = 0.1 * max(1, n_clean) / max(1, n_toxic)
+    usable = count_entries(sample).where((F.col("toxic") >= least) & (F.col("clean") <= share * F.col("toxic"))).collect()
+    total, harmless = {r.entry: r.toxic for r in usable}, {r.entry: r.clean for r in usable}
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [sorted(entries(set(folded(t).split())) & total.keys()) for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.string()))], ["held"])
+
+    texts = sample.where(F.col("toxic") == 1).select("text").mapInArrow(pick, "held array<string>")
+    left = [[{intern(e) for e in row.held}, covers] for row in texts.toLocalIterator()]
     counts = Counter(p for t, _ in left for p in t)
     weights = {}
     while counts:
         best = max(counts, key=lambda p: (counts[p] - harmless[p] / share, len(p), p))
         if counts[best] < least:
             break
-        odds = (total[best] + 0.5) / (len(toxic) + 1) / ((harmless[best] + 0.5) / (len(clean) + 1))
+        odds = (total[best] + 0.5) / (n_toxic + 1) / ((harmless[best] + 0.5) / (n_clean + 1))
         weights[best] = max(0.5, math.log(odds))
         for p in [p for p in counts if p.startswith(best) or best.startswith(p)]:
             counts[p] = -len(left) * covers  # what the new entry covers, or is covered by, adds nothing
@@ -152,20 +196,24 @@ def fit_toxicity(labelled: DataFrame, most_rows: int = 6000) -> Model:
     rows = labelled.where(F.col("toxic").isin(0, 1)).select(
         F.coalesce("text", F.lit("")).alias("text"), "toxic", F.xxhash64("text").alias("h")
     )
-    sample = {}
+    chosen = []
     for label in (0, 1):
         own = rows.where(F.col("toxic") == label)
         last = own.select("h").distinct().orderBy("h").limit(most_rows).agg(F.max("h")).first()[0]
-        chosen = own.where(F.col("h") <= F.lit(last)).dropDuplicates(["h"]).select("text").toArrow()
-        sample[label] = sorted(chosen["text"].to_pylist())
-    split = {k: [set(folded(t).split()) for t in texts] for k, texts in sample.items()}
-    weights = dict.fromkeys(INSULTS, 3.0) | learned_weights(split[1], split[0])
-    model = Model(weights, EXCEPTIONS, (-4.0, 2.5, 0.5))
-    if sample[0] and sample[1]:
+        chosen.append(own.where(F.col("h") <= F.lit(last)).dropDuplicates(["h"]).select("text", F.col("toxic").cast("int")))
+    sample = written(chosen[0].unionByName(chosen[1]), "labelled-texts")
+    model = Model(dict.fromkeys(INSULTS, 3.0) | learned_weights(sample), EXCEPTIONS, (-4.0, 2.5, 0.5))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = automaton(model)
-        x = np.array([(1.0, *features(t, found)) for k in (0, 1) for t in sample[k]])
-        y = np.repeat([0.0, 1.0], [len(sample[0]), len(sample[1])])
-        model = model._replace(factors=tuple(map(float, logistic(x, y))))
+        for batch in batches:
+            x = np.array([features(t.as_py(), found) for t in batch["text"]]).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(x[:, 0]), pa.array(x[:, 1])], ["toxic", "total", "rate"])
+
+    measured = np.array(sample.mapInArrow(measure, "toxic int, total double, rate double").collect()).reshape(-1, 3)
+    if len(set(measured[:, 0])) == 2:
+        x = np.column_stack([np.ones(len(measured)), measured[:, 1:]])
+        model = model._replace(factors=tuple(map(float, logistic(x, measured[:, 0]))))
     return model
 
 

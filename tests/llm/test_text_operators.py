@@ -1,5 +1,7 @@
 """Token counts, toxicity, source mixing and chats on small invented rows, against direct computations."""
 
+import itertools
+import math
 import os
 import re
 
@@ -122,3 +124,14 @@ def test_long_threads_and_empty_tables(spark):
     text = found.select(chat_trees.formatted(F.col("segments"))).first()[0]
     assert re.findall(r"user\n(\d+)", text) == [str(i) for i in range(70)]
     assert chat_trees.format_branches(spark.createDataFrame([], TREE)).count() == 0
+
+
+def test_hits_inside_exception_phrases_count_for_nothing():
+    words = ["trash", "bag", "idiot", "clown", "fish", "class", "x"]
+    model = toxicity.Model({"idiot": 2.0, "clown": 3.0, "trash": 5.0}, toxicity.EXCEPTIONS, (0.0, 0.0, 0.0))
+    found = toxicity.automaton(model)
+    spared = {("trash", "bag"): 0, ("clown", "fish"): 0, ("class", "clown"): 1}
+    for text in itertools.product(words, repeat=4):
+        exempt = {i + k for i, pair in enumerate(zip(text, text[1:])) for p, k in spared.items() if pair == p}
+        total = sum(model.weights.get(w, 0) for i, w in enumerate(text) if i not in exempt)
+        assert toxicity.features(" ".join(text), found)[0] == pytest.approx(math.log1p(total))
