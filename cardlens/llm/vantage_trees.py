@@ -13,6 +13,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +27,11 @@ LEAF_ROWS = 256
 class VantageTree:
     """A tree over the rows of `points`; inner nodes are (vantage row, radius, near half, far half)."""
 
-    def __init__(self, points: np.ndarray, longest: float):
+    def __init__(self, points: np.ndarray):
         self.points = points
         squares = np.einsum("ij,ij->i", points, points)
-        self.lift = np.sqrt(np.maximum(longest - squares, 0))
-        self.longest = longest
+        self.longest = squares.max()
+        self.lift = np.sqrt(self.longest - squares)
         self.root = self._split(np.arange(len(points)))
 
     def _split(self, rows: np.ndarray):
@@ -49,32 +50,35 @@ class VantageTree:
         return np.sqrt(np.maximum(2 * (self.longest - product), 0))
 
     def search(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and distances of the `k` nearest points found for each query; row -1 where there are fewer.
+        """Rows and scores of the `k` largest inner products found for each query, in no order; row -1 where there are fewer.
 
-        A half is visited if it may hold a point within the k-th distance so
-        far divided by `factor`; 1 gives the exact result.
+        Equal scores go to the smaller row.  A half is visited if it may hold a
+        point within the k-th distance so far divided by `factor`; 1 gives the
+        exact result.  Distances only steer the search, with room for the
+        rounding that very long vectors bring.
         """
         squares = np.einsum("ij,ij->i", queries, queries) + self.longest
+        slack = 4e-7 * np.sqrt(squares)
         rows = np.full((len(queries), k), -1)
-        best = np.full((len(queries), k), np.inf)
+        best = np.full((len(queries), k), -np.inf)
+        distance = lambda active, score: np.sqrt(np.maximum(squares[active] - 2 * score, 0))
 
         def visit(node, active: np.ndarray) -> None:
             if not len(active):
                 return
             if isinstance(node, np.ndarray):
-                d = np.sqrt(np.maximum(squares[active, None] - 2 * (queries[active] @ self.points[node].T), 0))
-                d = np.concatenate([best[active], d], axis=1)
+                s = np.concatenate([best[active], queries[active] @ self.points[node].T], axis=1)
                 r = np.concatenate([rows[active], np.broadcast_to(node, (len(active), len(node)))], axis=1)
-                first = np.argpartition(d, k - 1, axis=1)[:, :k]
-                best[active] = np.take_along_axis(d, first, 1)
+                first = np.lexsort((r, -s), axis=1)[:, :k]
+                best[active] = np.take_along_axis(s, first, 1)
                 rows[active] = np.take_along_axis(r, first, 1)
                 return
             vantage, radius, near, far = node
-            d = np.sqrt(np.maximum(squares[active] - 2 * (queries[active] @ self.points[vantage]), 0))
+            d = distance(active, queries[active] @ self.points[vantage])
             inside = d < radius
             visit(near, active[inside])
             visit(far, active[~inside])
-            reach = best[active].max(axis=1) / factor + 1e-9
+            reach = distance(active, best[active, -1]) / factor + slack[active]
             visit(near, active[~inside & (d - reach <= radius)])
             visit(far, active[inside & (d + reach >= radius)])
 
@@ -108,14 +112,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, factor:
     rows = vectors.select("vec_id", vector).where(usable(F.col("vector")))
     smallest = Window.partitionBy("vector").orderBy("vec_id")
     few = rows.withColumn("nth", F.row_number().over(smallest)).where(F.col("nth") <= k + 1)
-    points = written(few.groupBy("vector").agg(F.collect_list("vec_id").alias("ids")), "vectors")
+    points = written(few.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
     asked = queries.select(F.col("vec_id").alias("query_id"), vector).where(usable(F.col("vector")))
     asked = written(asked.withColumn("query", F.xxhash64("vector")), "vector-queries")
     distinct = asked.dropDuplicates(["vector"]).select("query", "vector")
 
-    length = lambda v: F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x)
-    n, longest = points.agg(F.count("*"), F.max(length(F.col("vector")))).first()
-    shards, blocks = ceil(n / SHARD_ROWS) or 1, ceil(distinct.count() / BLOCK_QUERIES) or 1
+    shards, blocks = ceil(points.count() / SHARD_ROWS) or 1, ceil(distinct.count() / BLOCK_QUERIES) or 1
     number = lambda parts: F.pmod(F.xxhash64("vector"), F.lit(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     sharded = points.select("*", F.size("vector").alias("length"), number(shards).alias("shard"), every(blocks).alias("block"))
@@ -125,8 +127,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, factor:
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         if not len(left) or not len(right):
             return schema.empty_table()
+        # By smallest id, so that of equal scores the smaller row has the smaller id.
+        left = left.take(pc.sort_indices(pc.list_element(left["ids"], 0)))
         x, q = _matrix(left["vector"]), _matrix(right["vector"])
-        found, _ = VantageTree(x, longest).search(q, k + 1, factor)
+        found, _ = VantageTree(x).search(q, k + 1, factor)
         query, nth = np.nonzero(found >= 0)
         row = found[query, nth]
         score = (q[query] * x[row]).sum(axis=1)

@@ -161,18 +161,41 @@ def test_pages_lose_marked_and_constant_blocks(spark):
     assert [found[i][0] for i in (50, 51, 52)] == ["", "alone", "a"]
 
 
+def nearest_of_all(vectors, queries, k=20):
+    out = {}
+    for q in queries:
+        scores = (vectors * vectors[q]).sum(axis=1)
+        out[q] = [i for i in np.lexsort((np.arange(len(vectors)), -scores)).tolist() if i != q][:k]
+    return out
+
+
+def found_neighbours(spark, rows):
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in vantage_trees.nearest_vectors(frame, frame.where("vec_id % 20 = 0"), 20).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    return found
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 8)) * rng.uniform(0.5, 2, size=(600, 1))
     vectors[100:160] = vectors[3]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(900, None), (901, [0.0] * 8), (902, [1.0, None] + [0.0] * 6), (903, [float("nan")] * 8)]
-    frame = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>")
-    found = defaultdict(list)
-    for r in vantage_trees.nearest_vectors(frame, frame.where("vec_id % 20 = 0"), 20).orderBy("query_id", "rank").collect():
-        found[r.query_id].append(r.vec_id)
-    for q in range(0, 600, 20):
-        scores = (vectors * vectors[q]).sum(axis=1)
-        order = [i for i in np.lexsort((np.arange(600), -scores)).tolist() if i != q]
-        assert found[q] == order[:20]
-    assert len(found) == 30
+    assert found_neighbours(spark, rows + odd) == nearest_of_all(vectors, range(0, 600, 20))
+
+
+def test_equal_scores_of_different_vectors_go_to_the_smaller_id(spark, monkeypatch):
+    monkeypatch.setattr(vantage_trees, "LEAF_ROWS", 16)
+    rng = np.random.default_rng(2)
+    vectors = np.column_stack([np.ones(400), rng.integers(-9, 9, size=(400, 5))])
+    vectors[::20, 1:] = 0  # every query scores 1 with all others
+    assert found_neighbours(spark, [(i, v.tolist()) for i, v in enumerate(vectors)]) == nearest_of_all(vectors, range(0, 400, 20))
+
+
+def test_a_very_long_vector_hides_no_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(vantage_trees, "LEAF_ROWS", 16)
+    vectors = np.random.default_rng(3).normal(size=(400, 8))
+    vectors[7] *= 1e9
+    assert found_neighbours(spark, [(i, v.tolist()) for i, v in enumerate(vectors)]) == nearest_of_all(vectors, range(0, 400, 20))
