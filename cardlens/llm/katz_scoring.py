@@ -1,24 +1,28 @@
-"""Log probabilities of texts under a Katz backoff model of words and word pairs.
-
-The model: a word after another has its discounted pair count over the first
-word's count if the pair was seen at least twice, and otherwise the word's own
-probability times the first word's backoff weight.  Discounts follow Good and
-Turing up to a count of 5, and take half a count above.  The backoff weights
-are exact: after every word, all probabilities add up to one.  Words that were
-never seen count as one further word.
-
-All counts live in Spark tables, and only their most frequent part is sent to
-every task: the first million words and the first million pairs, whatever the
-size of the corpus.  Most tokens are looked up there, among them every one that
-is frequent enough to load a single task.  The others meet the tables in
-shuffles.  Pairs are counted between those most frequent words.
+"""Log probabilities of texts under a Katz backoff model of words and word sequences.
+
+A word after others has its discounted count over the count of what precedes
+it, if the whole sequence was seen.  Otherwise it has the probability it has
+after one word less, times a backoff weight of what precedes it, and so on
+down to single words.  Discounts follow Good and Turing up to a count of 5,
+and take half a count above.  The backoff weights are exact: after every
+sequence, all probabilities add up to one.  Words that were never seen count
+as one further word.
+
+Written out, a text's log probability is a sum with one term for every
+sequence in it that was seen: what the sequence gains over backing off, plus
+its own backoff weight.  The model is therefore one table of sequences and
+terms for each length, and scoring is a join with these tables and a sum.
+
+All sequences are counted, whatever the size of the corpus.  The most frequent
+ones are also sent to every task, so that a very common word or sequence never
+loads a single one.  This changes where a term is looked up, not its value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
-from typing import NamedTuple
+from functools import reduce
+from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +33,14 @@ from cardlens.llm.byte_text import Block, blocks, mixed, words
 from cardlens.llm.tables import written
 
 END = np.uint64(0x5851F42D4C957F2D)
-HEAD_BITS = 20
-#: Words, and pairs, that every task gets.
-HEAD = 1 << HEAD_BITS
+#: The most sequences of each length that every task gets.
+FREQUENT = 1 << 20
+#: Tokens that a task counts at a time.
 FLUSH = 1 << 21
-GROUP_TOKENS = 1 << 21
-FILTER_BITS = 27
 LARGEST = 5
+#: The least probability left for backing off, against rounding.
+TINY = 1e-12
+SUMS = ["copies", "n_tokens", "n_known", "base", "score"]
 
 
 def tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +50,18 @@ def tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, before[1:], END), np.repeat(np.arange(len(n)), n)
 
 
-def discounts(counts: dict[int, int], least: int = 1) -> np.ndarray:
+def sequences(hashes: np.ndarray, text: np.ndarray, length: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The tokens of every sequence of `length` within a text, by place in the sequence, and the text of each."""
+    last = max(len(hashes) - length + 1, 0)
+    whole = text[:last] == text[length - 1 :]
+    return [hashes[i : last + i][whole] for i in range(length)], text[:last][whole]
+
+
+def _key(columns: list[np.ndarray]) -> np.ndarray:
+    return reduce(lambda key, c: mixed(key) + c, columns)
+
+
+def discounts(counts: dict[int, int]) -> np.ndarray:
     """What is left of a count r, as a share, for r up to LARGEST; `counts` has how many items occur r times.
 
     Where too few items are there for Good-Turing's estimate, half a count goes.
@@ -53,7 +69,7 @@ def discounts(counts: dict[int, int], least: int = 1) -> np.ndarray:
     n = lambda r: counts.get(r, 0)
     out = np.array([1.0] + [1 - 0.5 / r for r in range(1, LARGEST + 1)])
     above = (LARGEST + 1) * n(LARGEST + 1) / n(1) if n(1) else 1.0
-    for r in range(least, LARGEST + 1):
+    for r in range(1, LARGEST + 1):
         if n(r) and above < 1:
             share = ((r + 1) * n(r + 1) / n(r) / r - above) / (1 - above)
             if 0.05 < share < 1:
@@ -61,35 +77,14 @@ def discounts(counts: dict[int, int], least: int = 1) -> np.ndarray:
     return out
 
 
-def discounted(count: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    return np.where(count > LARGEST, count - 0.5, count * shares[np.minimum(count, LARGEST)])
-
-
-class Words(NamedTuple):
-    """The most frequent words by hash, their counts and log10 probabilities, and the corpus's figures."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    logs: np.ndarray
-    tokens: int
-    distinct: int
-    least: int
-    shares: np.ndarray
-    unseen: float
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        return _find(self.hashes, hashes)
-
-
-def _find(known: np.ndarray, sought: np.ndarray) -> np.ndarray:
-    """Places of `sought` in the sorted `known`, -1 where absent."""
-    if not len(known):
-        return np.full(len(sought), -1)
-    at = np.minimum(np.searchsorted(known, sought), len(known) - 1)
-    return np.where(known[at] == sought, at, -1)
+def _discounted(n: Column, shares: np.ndarray) -> Column:
+    out = n - 0.5
+    for r in range(1, LARGEST + 1):
+        out = F.when(n == r, float(r * shares[r])).otherwise(out)
+    return out
 
 
-def head_threshold(sizes: dict[int, int], most: int) -> int:
+def frequent_from(sizes: dict[int, int], most: int) -> int:
     """The smallest count that at most `most` items reach; `sizes` has how many items have each count."""
     total = 0
     for count in sorted(sizes, reverse=True):
@@ -99,297 +94,182 @@ def head_threshold(sizes: dict[int, int], most: int) -> int:
     return 1
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-
-    def flush() -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    for batch in batches:
-        for block in blocks(batch.column(0)):
-            held.append(tokens(block)[0])
-            size += len(held[-1])
-            if size >= FLUSH:
-                yield flush()
-                held, size = [], 0
-    if held:
-        yield flush()
-
-
-def _histogram(table: DataFrame, column: str) -> dict[int, int]:
-    return {r[0]: r[1] for r in table.groupBy(column).count().collect()}
-
-
-def word_model(counts: DataFrame) -> Words:
-    """The head and the figures of a table of (word, n)."""
-    sizes = _histogram(counts, "n")
-    total, distinct = sum(c * k for c, k in sizes.items()), sum(sizes.values())
-    least = head_threshold(sizes, HEAD)
-    head = counts.where(F.col("n") >= least).toArrow()
-    hashes, n = head["word"].to_numpy().view(np.uint64), head["n"].to_numpy()
-    order = np.argsort(hashes)
-    shares = discounts(sizes)
-    every = np.array(sorted(sizes), np.int64)
-    used = float(sum(discounted(every, shares) * np.array([sizes[c] for c in every.tolist()])))
-    logs = np.log10(discounted(n[order], shares) / max(total, 1))
-    return Words(hashes[order], n[order], logs, total, distinct, least, shares, 1 - used / total if total else 1.0)
-
-
-def _packed(array: np.ndarray) -> bytes:
-    return np.ascontiguousarray(array).tobytes()
-
-
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _sliced(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
-    """`columns` cut by `part`, which is sorted."""
-    edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else [0]
-    for i, j in zip(edges, edges[1:]):
-        yield int(part[i]), [_packed(c[i:j]) for c in columns]
-
-
-def _pairs(block: Block, head: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, text numbers and head places of the tokens, and the pair that each ends, or -1."""
-    hashes, text = tokens(block)
-    place = head.find(hashes)
-    pair = np.full(len(place), -1)
-    both = (place[1:] >= 0) & (place[:-1] >= 0) & (text[1:] == text[:-1])
-    pair[1:][both] = (place[:-1][both] << HEAD_BITS) | place[1:][both]
-    return hashes, text, place, pair
+def _names(length: int) -> list[str]:
+    return [f"w{i}" for i in range(1, length + 1)]
 
 
-def count_pairs(texts: DataFrame, head: Words, parts: int) -> DataFrame:
-    """part, single, pairs and counts: packed tables of the pairs seen at least twice, and how many were seen once.
-
-    All pairs with one first word are in one part.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(head)
+def count_sequences(texts: DataFrame, length: int) -> DataFrame:
+    """w1, w2, ... and n: the word hashes of every sequence of `length` tokens in `texts`, and how often it occurs."""
+    names = _names(length)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(held), return_counts=True)
-            part = mixed((found >> HEAD_BITS).astype(np.uint64)) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            rows = [(p, *c) for p, c in _sliced(part[order], found[order], n[order].astype(np.int32))]
-            names = {"part": pa.int32(), "pairs": pa.binary(), "counts": pa.binary()}
-            columns = zip(*rows) if rows else [()] * 3
-            return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, names.values())], list(names))
+            columns = [np.concatenate(c) for c in zip(*held)]
+            _, first, n = np.unique(_key(columns), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(c[first].view(np.int64)) for c in columns] + [pa.array(n)], [*names, "n"])
 
         for batch in batches:
             for block in blocks(batch.column(0)):
-                pair = _pairs(block, shared.value)[3]
-                held.append(pair[pair >= 0])
-                size += len(held[-1])
+                held.append(sequences(*tokens(block), length)[0])
+                size += len(held[-1][0])
                 if size >= FLUSH:
                     yield flush()
                     held, size = [], 0
         if held:
             yield flush()
 
-    def merge(group: pa.Table) -> pa.Table:
-        found, own = np.unique(_joined(group["pairs"], np.int64), return_inverse=True)
-        n = np.bincount(own, _joined(group["counts"], np.int32)).astype(np.int64)
-        again = n > 1
-        row = (group["part"][0].as_py(), int((~again).sum()), _packed(found[again]), _packed(n[again]))
-        return pa.table([[v] for v in row], schema=pa.schema([("part", pa.int32()), ("single", pa.int64()), ("pairs", pa.binary()), ("counts", pa.binary())]))
-
-    packed = texts.select("text").mapInArrow(count, "part int, pairs binary, counts binary")
-    return packed.groupBy("part").applyInArrow(merge, "part int, single long, pairs binary, counts binary")
-
-
-class Pairs(NamedTuple):
-    """The most frequent pairs and their gain over backing off, log10 backoff weights, and a filter of all other pairs."""
+    counted = texts.select("text").mapInArrow(count, ", ".join(f"{c} long" for c in [*names, "n"]))
+    return counted.groupBy(*names).agg(F.sum("n").alias("n"))
 
-    pairs: np.ndarray
-    gains: np.ndarray
-    backoff: np.ndarray
-    other: np.ndarray
 
+def _with(rows: DataFrame, found: DataFrame, key: str, least: int) -> DataFrame:
+    """`rows` joined with `found` (`key`, m and others) on `key`; rows of `found` with m >= `least` go to every task."""
+    often = found.where(F.col("m") >= least)
+    rest = rows.join(F.broadcast(often.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(often), key).unionByName(rest.join(found.where(F.col("m") < least), key))
 
-def pair_gains(pairs: np.ndarray, counts: np.ndarray, head: Words, shares: np.ndarray) -> tuple[np.ndarray, ...]:
-    """First words, their log10 backoff weights, and each pair's gain, for all pairs of these first words."""
-    first, second = pairs >> HEAD_BITS, pairs & (HEAD - 1)
-    likely = discounted(counts, shares) / head.counts[first]
-    words, own = np.unique(first, return_inverse=True)
-    left = 1 - np.bincount(own, likely, len(words))
-    lower = 1 - np.bincount(own, 10.0 ** head.logs[second], len(words))
-    backoff = np.log10(np.maximum(left, 1e-12) / np.maximum(lower, 1e-12))
-    return words, backoff, np.log10(likely) - backoff[own] - head.logs[second]
 
+class KatzModel:
+    """Tables of every sequence seen in `texts`, up to `order` tokens long.
 
-def _spot(pairs: np.ndarray) -> np.ndarray:
-    """A place from 0 to 2**FILTER_BITS for each pair."""
-    return (mixed(pairs.astype(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    `terms[k - 1]` has, for sequences of k tokens, their words (w1, ...), count
+    n and term (see the module).  `total` and `distinct` count the tokens, and
+    `unseen` is the probability of a word never seen.  `least[k - 1]` is the
+    count from which sequences are frequent.
+    """
 
+    def __init__(self, texts: DataFrame, order: int = 2, frequent: int = FREQUENT):
+        self.terms: list[DataFrame] = []
+        self.least: list[int] = []
+        for length in range(1, order + 1):
+            names = _names(length)
+            counts = written(count_sequences(texts, length), f"sequences-of-{length}")
+            sizes = {r[0]: r[1] for r in counts.groupBy("n").count().collect()}
+            left = _discounted(F.col("n"), discounts(sizes))
+            self.least.append(frequent_from(sizes, frequent))
+            if length == 1:
+                self.total, self.distinct = sum(n * k for n, k in sizes.items()), sum(sizes.values())
+                terms = counts.select("w1", "n", (left / max(self.total, 1)).alias("p")).withColumn("term", F.log10("p"))
+                self.unseen = 1 - (terms.agg(F.sum("p")).first()[0] or 0.0)
+                lower = terms
+                self.terms.append(terms)
+                continue
+            # What precedes the last word, and the sequence without its first word: both were seen, too.
+            before, shorter = F.xxhash64(*names[:-1]), F.xxhash64(*names[1:])
+            known = lower.select(F.xxhash64(*names[:-1]).alias("shorter"), F.col("n").alias("m"), F.col("p").alias("q"))
+            rows = counts.select(*names, "n", left.alias("left"), before.alias("before"), shorter.alias("shorter"))
+            rows = _with(rows, known, "shorter", self.least[-2]).drop("m", "shorter")
+            free = F.greatest(1 - F.sum("left") / F.sum("n"), F.lit(TINY)) / F.greatest(1 - F.sum("q"), F.lit(TINY))
+            backoff = written(rows.groupBy("before").agg(F.sum("n").alias("m"), F.log10(free).alias("backoff")), f"backoff-after-{length - 1}")
+            rows = _with(rows, backoff, "before", self.least[-2]).withColumn("p", F.col("left") / F.col("m"))
+            terms = rows.select(*names, "n", "p", (F.log10("p") - F.col("backoff") - F.log10("q")).alias("term"))
+            own = self.terms[-1].withColumn("before", F.xxhash64(*names[:-1])).join(backoff.drop("m"), "before", "left")
+            own = own.select(*names[:-1], "n", (F.col("term") + F.coalesce("backoff", F.lit(0.0))).alias("term"))
+            self.terms[-1] = written(own, f"terms-of-{length - 1}")
+            # The longest sequences are the largest table; their terms are worked out where they are read.
+            lower = terms if length == order else written(terms, f"probabilities-of-{length}")
+            self.terms.append(lower)
+
+
+def _frequent_terms(model: KatzModel) -> list[tuple[np.ndarray, ...]]:
+    """Key, count and term of the frequent sequences of each length, sorted by key."""
+    out = []
+    for i, terms in enumerate(model.terms):
+        rows = terms.where(F.col("n") >= model.least[i]).select(*_names(i + 1), "n", "term").toArrow()
+        key = _key([rows[c].to_numpy().view(np.uint64) for c in _names(i + 1)])
+        order = np.argsort(key)
+        out.append((key[order], rows["n"].to_numpy()[order], rows["term"].to_numpy()[order]))
+    return out
 
-def pair_model(counted: DataFrame, head: Words, parts: int) -> tuple[Pairs, DataFrame]:
-    """What every task gets, and the other pairs as packed tables (part, pairs, gains), split by pair."""
 
-    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, k = np.unique(_joined(batch.column(0), np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(n), pa.array(k)], ["n", "k"])
+def _places(known: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    """Places of `sought` in the sorted `known`, -1 where absent."""
+    if not len(known):
+        return np.full(len(sought), -1)
+    at = np.minimum(np.searchsorted(known, sought), len(known) - 1)
+    return np.where(known[at] == sought, at, -1)
 
-    sizes = counted.select("counts").mapInArrow(histogram, "n long, k long").groupBy("n").agg(F.sum("k"))
-    sizes = {r[0]: r[1] for r in sizes.collect()} | {1: counted.agg(F.sum("single")).first()[0] or 0}
-    shares, least = discounts(sizes, 2), head_threshold({k: v for k, v in sizes.items() if k > 1}, HEAD)
-    shared = counted.sparkSession.sparkContext.broadcast(head)
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                pairs, counts = np.frombuffer(packed, np.int64), np.frombuffer(n, np.int64)
-                words, backoff, gains = pair_gains(pairs, counts, shared.value, shares)
-                top = counts >= least
-                rows = [(-1, _packed(words), _packed(backoff)), (-2, _packed(pairs[top]), _packed(gains[top]))]
-                pairs, gains = pairs[~top], gains[~top]
-                part = _spot(pairs) * parts >> FILTER_BITS
-                order = np.argsort(part, kind="stable")
-                rows += [(p, *c) for p, c in _sliced(part[order], pairs[order], gains[order])]
-                yield pa.RecordBatch.from_arrays([pa.array(list(c)) for c in zip(*rows)], ["part", "pairs", "gains"])
-
-    weighed = written(counted.select("pairs", "counts").mapInArrow(weigh, "part long, pairs binary, gains binary"), "pair-gains")
-    backoff = np.zeros(HEAD)
-    words = weighed.where("part = -1").toArrow()
-    backoff[_joined(words["pairs"], np.int64)] = _joined(words["gains"], np.float64)
-    top = weighed.where("part = -2").toArrow()
-    pairs, gains = _joined(top["pairs"], np.int64), _joined(top["gains"], np.float64)
-    order = np.argsort(pairs)
-
-    def filters(group: pa.Table) -> pa.Table:
-        spots = np.unique(_spot(_joined(group["pairs"], np.int64)))
-        low, high = int(spots[0] >> 3), int(spots[-1] >> 3) + 1
-        bits = np.zeros((high - low) * 8, np.uint8)
-        bits[spots - low * 8] = 1
-        return pa.table({"at": [low], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    others, other = weighed.where("part >= 0"), np.zeros(1 << FILTER_BITS >> 3, np.uint8)
-    for row in others.groupBy("part").applyInArrow(filters, "at long, bits binary").collect():
-        other[row["at"] : row["at"] + len(row["bits"])] |= np.frombuffer(row["bits"], np.uint8)
-    return Pairs(pairs[order], gains[order], backoff, other), others
-
-
-def _word_rows(rows: DataFrame, head: Words, pairs: Pairs) -> DataFrame:
-    """Per text the sums over tokens found in the head, and one row for each other word in it.
-
-    The former have rare = 0 and a word of their own, so that a join spreads them.
-    """
-    shared = rows.sparkSession.sparkContext.broadcast((head, pairs))
-    kinds = {"doc_id": pa.int64(), "word": pa.int64(), "rare": pa.int32(), "n": pa.int64(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
+def _score(rows: DataFrame, model: KatzModel) -> DataFrame:
+    """Sums over the known tokens and sequences of every text (row, text, doc_id), by row; equal rows are added up."""
+    shared = rows.sparkSession.sparkContext.broadcast(_frequent_terms(model))
+    size = float(model.total + model.distinct + 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, pairs = shared.value
-        base = np.log10((head.counts + 1) / (head.tokens + head.distinct + 1))
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
-                hashes, text, place, pair = _pairs(block, head)
+                hashes, text = tokens(block)
                 texts = len(block.bounds) - 1
-                doc = batch.column(0).slice(block.first, texts).to_numpy()
-                found = place >= 0
-                total = np.where(found, head.logs[place], 0.0) if len(head.logs) else np.zeros(len(place))
-                after = np.flatnonzero((text[1:] == text[:-1]) & found[:-1])
-                total[after + 1] += pairs.backoff[place[after]]
-                top = _find(pairs.pairs, pair)
-                total[top >= 0] += pairs.gains[top[top >= 0]]
-                sums = lambda v: np.bincount(text, v, texts)
+                score = np.zeros(texts)
+                for length, (keys, counts, terms) in enumerate(shared.value, 1):
+                    columns, of = sequences(hashes, text, length)
+                    at = _places(keys, _key(columns))
+                    of, at = of[at >= 0], at[at >= 0]
+                    score += np.bincount(of, terms[at], texts)
+                    if length == 1:
+                        known = np.bincount(of, minlength=texts)
+                        base = np.bincount(of, np.log10((counts[at] + 1) / size), texts).astype(float)
                 n = np.bincount(text, minlength=texts)
-                known = sums(found).astype(np.int64)
-                based = sums(np.where(found, base[place], 0.0)) if len(base) else np.zeros(texts)
-                yield _batch(kinds, doc, mixed(doc.view(np.uint64)).view(np.int64), np.zeros(texts), n, known, based, sums(total))
-                rare = np.flatnonzero(~found)
-                key = doc[text[rare]], hashes[rare].view(np.int64)
-                zeros = np.zeros(len(rare))
-                yield _batch(kinds, *key, zeros + 1, zeros, zeros, zeros, zeros)
-
-    return rows.mapInArrow(score, "doc_id long, word long, rare int, n long, known long, base double, score double")
-
-
-def _batch(kinds: dict[str, pa.DataType], *columns: np.ndarray) -> pa.RecordBatch:
-    arrays = [pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, kinds.values())]
-    return pa.RecordBatch.from_arrays(arrays, list(kinds))
-
-
-def _pair_rows(rows: DataFrame, head: Words, pairs: Pairs, others: DataFrame, parts: int) -> DataFrame:
-    """doc_id and score: gains of the pairs that not every task knows."""
-    shared = rows.sparkSession.sparkContext.broadcast((head, pairs))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, known = shared.value
-        for batch in batches:
-            kept = []
-            for block in blocks(batch.column(1)):
-                _, text, _, pair = _pairs(block, head)
-                at = np.flatnonzero(pair >= 0)
-                spot = _spot(pair[at])
-                maybe = (known.other[spot >> 3] >> (spot & 7).astype(np.uint8) & 1).astype(bool)
-                at, spot = at[maybe], spot[maybe]
-                rest = _find(known.pairs, pair[at]) < 0
-                doc = batch.column(0).slice(block.first).to_numpy()[text[at[rest]]]
-                kept.append((spot[rest] * parts >> FILTER_BITS, pair[at[rest]], doc))
-            part, pair, doc = (np.concatenate(c) for c in zip(*kept)) if kept else [np.zeros(0, np.int64)] * 3
-            order = np.argsort(part, kind="stable")
-            found = [(p, *c) for p, c in _sliced(part[order], pair[order], doc[order])]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(list(c)) for c in zip(*found)], ["part", "asked", "docs"])
-
-    def look_up(left: pa.Table, right: pa.Table) -> pa.Table:
-        pairs, gains = _joined(left["pairs"], np.int64), _joined(left["gains"], np.float64)
-        order = np.argsort(pairs)
-        at = _find(pairs[order], _joined(right["asked"], np.int64))
-        docs, own = np.unique(_joined(right["docs"], np.int64)[at >= 0], return_inverse=True)
-        return pa.table({"doc_id": docs, "score": np.bincount(own, gains[order][at[at >= 0]], len(docs)).astype(float)})
-
-    asked = rows.mapInArrow(pack, "part long, asked binary, docs binary")
-    return others.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(look_up, "doc_id long, score double")
-
-
-def _discounted(n: Column, shares: np.ndarray) -> Column:
-    out = n - 0.5
-    for r in range(1, LARGEST + 1):
-        out = F.when(n == r, float(r * shares[r])).otherwise(out)
-    return out
-
-
-def katz_scores(docs: DataFrame, training: Column) -> DataFrame:
+                own = [batch.column(i).slice(block.first, texts) for i in (0, 2)]
+                sums = [pa.array(c) for c in (np.ones(texts, np.int64), n, known, base, score)]
+                yield pa.RecordBatch.from_arrays(own + sums, ["row", "doc_id", *SUMS])
+
+    def others(length: int) -> DataFrame:
+        """row and the words of every sequence of `length` that isn't frequent."""
+        names = ["row", *_names(length)]
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys = shared.value[length - 1][0]
+            for batch in batches:
+                row = batch.column(0).to_numpy()
+                for block in blocks(batch.column(1)):
+                    columns, of = sequences(*tokens(block), length)
+                    rest = _places(keys, _key(columns)) < 0
+                    columns = [row[block.first :][of[rest]], *(c[rest].view(np.int64) for c in columns)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+        return rows.mapInArrow(find, ", ".join(f"{c} long" for c in names))
+
+    scored = rows.mapInArrow(frequent, "row long, doc_id long, copies long, n_tokens long, n_known long, base double, score double")
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    for i, terms in enumerate(model.terms):
+        key = F.xxhash64(*_names(i + 1)).alias("key")
+        asked = others(i + 1).select("row", key)
+        found = asked.join(terms.where(F.col("n") < model.least[i]).select(key, "n", "term"), "key")
+        known, base = (one, F.log10((F.col("n") + 1.0) / size)) if i == 0 else (none, F.lit(0.0))
+        sums = [F.sum(c).alias(name) for c, name in zip((none, none, known, base, F.col("term")), SUMS)]
+        scored = scored.unionByName(found.groupBy("row").agg(*sums), allowMissingColumns=True)
+    return scored.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in SUMS])
+
+
+def katz_scores(docs: DataFrame, training: Column, order: int = 2, frequent: int = FREQUENT) -> DataFrame:
     """Scores of every text (doc_id, text) under a model learned from the rows where `training` holds.
 
-    Tokens are the words, A-Z in lower case, and one end for each text.
-    Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
-    base_score (add-one probabilities of single words) and score, both log10.
-    NULL texts are empty and have their end only.  doc_id is an integer and
-    unique; rows that repeat one are summed up.  Without training rows every
-    token is unseen.
+    Tokens are the words, A-Z in lower case, and one end for each text.  Each
+    is judged by up to `order` - 1 tokens before it.  `frequent` bounds the
+    sequences of each length that are sent to every task; it changes no score.
+
+    Returns one row for each of `docs`: doc_id, n_tokens, n_known (tokens seen
+    in training), train_tokens, base_score (add-one probabilities of single
+    words) and score, both log10.  NULL texts are empty and have their end
+    only.  Rows may share a doc_id; each is scored by its own text.  Without
+    training rows every token is unseen.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    learned = docs.where(training).select("text")
-    counts = learned.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = written(counts, "word-counts")
-    head = word_model(counts)
-    parts = ceil(head.tokens / GROUP_TOKENS) or 1
-    counted = written(count_pairs(learned, head, parts), "pair-counts")
-    pairs, others = pair_model(counted, head, parts)
-
-    rare = counts.where(F.col("n") < head.least).select("word", F.lit(1).alias("rare"), F.col("n").alias("c"))
-    c = F.coalesce("c", F.lit(0))
-    word = F.when(c > 0, F.log10(_discounted(c, head.shares) / max(head.tokens, 1))).otherwise(float(np.log10(head.unseen)))
-    single = _word_rows(rows, head, pairs).join(rare, ["word", "rare"], "left").select(
-        "doc_id", "n",
-        (F.col("known") + (c > 0).cast("long")).alias("known"),
-        (F.col("base") + F.when(F.col("rare") == 1, F.log10((c + 1.0) / (head.tokens + head.distinct + 1))).otherwise(0.0)).alias("base"),
-        (F.col("score") + F.when(F.col("rare") == 1, word).otherwise(0.0)).alias("score"),
-    )
-    double = _pair_rows(rows, head, pairs, others, parts)
-    zero = F.lit(0).cast("long")
-    double = double.select("doc_id", zero.alias("n"), zero.alias("known"), F.lit(0.0).alias("base"), "score")
-    return single.unionByName(double).groupBy("doc_id").agg(
-        F.sum("n").alias("n_tokens"),
-        F.sum("known").alias("n_known"),
-        F.lit(head.tokens).cast("long").alias("train_tokens"),
-        F.sum("base").alias("base_score"),
-        F.sum("score").alias("score"),
+    model = KatzModel(docs.where(training).select("text"), order, frequent)
+    row = F.xxhash64("doc_id", "text").alias("row")
+    sums = _score(docs.select(row, "text", F.col("doc_id").cast("long")), model)
+    # Equal rows were added up: share the sums among them again.
+    each = lambda c: (F.col(c) / F.col("copies")).cast("long")
+    new = each("n_tokens") - each("n_known")
+    scored = sums.select(
+        "doc_id",
+        each("n_tokens").alias("n_tokens"),
+        each("n_known").alias("n_known"),
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        (F.col("base") / F.col("copies") - new * log10(model.total + model.distinct + 1)).alias("base_score"),
+        (F.col("score") / F.col("copies") + new * log10(model.unseen)).alias("score"),
+        F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"),
     )
+    return scored.drop("copy")

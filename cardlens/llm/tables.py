@@ -7,16 +7,26 @@ from pyspark.sql import functions as F
 
 from cardlens.outputs import run_dir
 
+#: Makes Spark delete the shuffle files of a query when it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """`df` written as Parquet to the session's shared work folder, and read back.
 
     Cuts the lineage without depending on any executor's own disk: a later
-    step that loses an executor rereads the files.
+    step that loses an executor rereads the files.  What Spark shuffled for the
+    write is deleted after it, as nothing reads it again.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def joined_by_size(rows: DataFrame, found: DataFrame, key: str, how: str = "inner", most_rows: int = 250_000) -> DataFrame:

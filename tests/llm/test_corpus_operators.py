@@ -1,5 +1,6 @@
 """Duplicates, repeats, leaks, scores, pages and vectors on small invented rows, against brute force."""
 
+import functools
 import hashlib
 import math
 import random
@@ -90,32 +91,59 @@ def test_removed_bytes_equal_brute_force(docs, texts):
         assert hashlib.sha256(row.kept).digest() == hashlib.sha256(kept).digest()
 
 
-def test_scores_equal_a_direct_model_and_add_up_to_one(docs, texts):
-    tokens = [(t or "").lower().split() + ["\n"] for t in texts]
-    learned = [t for i, t in enumerate(tokens) if i % 3]
-    n, pairs = Counter(w for t in learned for w in t), Counter(p for t in learned for p in zip(t, t[1:]))
-    total = sum(n.values())
-    single, double = katz_scoring.discounts(Counter(n.values())), katz_scoring.discounts(Counter(pairs.values()), 2)
-    left = lambda c, shares: c - 0.5 if c > 5 else c * shares[c]
-    word = {w: left(c, single) / total for w, c in n.items()}
-    unseen, after = 1 - sum(word.values()), defaultdict(dict)
-    for (a, b), c in pairs.items():
-        if c > 1:
-            after[a][b] = left(c, double) / n[a]
-    weight = {a: (1 - sum(s.values())) / (1 - sum(word[b] for b in s)) for a, s in after.items()}
-    likely = lambda a, b: after[a][b] if b in after.get(a, ()) else weight.get(a, 1) * word.get(b, unseen)
-    for a in list(after)[:20]:
-        assert sum(likely(a, b) for b in word) + likely(a, None) == pytest.approx(1)
+def direct_model(learned, order):
+    """The probability of a word after others, by recursion over plain dictionaries, and the words' counts."""
+    counts = [Counter(tuple(t[i : i + k]) for t in learned for i in range(len(t) - k + 1)) for k in range(1, order + 1)]
+    shares = [katz_scoring.discounts(Counter(n.values())) for n in counts]
+    left = lambda k, c: c - 0.5 if c > 5 else c * shares[k][c]
+    total = sum(counts[0].values())
+    unseen = 1 - sum(left(0, c) for c in counts[0].values()) / total
+    after = defaultdict(dict)
+    for k, found in enumerate(counts[1:], 1):
+        for words, c in found.items():
+            after[words[:-1]][words[-1]] = left(k, c) / counts[k - 1][words[:-1]]
+
+    @functools.cache
+    def weight(before):
+        return (1 - sum(after[before].values())) / (1 - sum(likely(before[1:], w) for w in after[before]))
+
+    def likely(before, word):
+        if not before:
+            return left(0, counts[0][word,]) / total if (word,) in counts[0] else unseen
+        if before not in after:
+            return likely(before[1:], word)
+        return after[before].get(word) or weight(before) * likely(before[1:], word)
+
+    return likely, counts[0], after
+
+
+@pytest.mark.parametrize("order, frequent", [(1, 1 << 20), (2, 1 << 20), (2, 7), (3, 40)])
+def test_scores_equal_a_direct_model_and_add_up_to_one(docs, texts, order, frequent):
     from pyspark.sql import functions as F
 
-    for row in katz_scoring.katz_scores(docs, F.col("doc_id") % 3 != 0).collect():
+    tokens = [(t or "").lower().split() + ["\n"] for t in texts]
+    likely, n, after = direct_model([t for i, t in enumerate(tokens) if i % 3], order)
+    total = sum(n.values())
+    for before in list(after)[:20] + list(after)[-20:]:
+        assert sum(likely(before, w) for w, in n) + likely(before, None) == pytest.approx(1)
+    for row in katz_scoring.katz_scores(docs, F.col("doc_id") % 3 != 0, order, frequent).collect():
         own = tokens[row.doc_id]
-        score = math.log10(word.get(own[0], unseen)) + sum(math.log10(likely(a, b)) for a, b in zip(own, own[1:]))
-        base = sum(math.log10((n[w] + 1) / (total + len(n) + 1)) for w in own)
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(w in n for w in own), total)
+        score = sum(math.log10(likely(tuple(own[max(0, i - order + 1) : i]), w)) for i, w in enumerate(own))
+        base = sum(math.log10((n[w,] + 1) / (total + len(n) + 1)) for w in own)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum((w,) in n for w in own), total)
         assert (row.score, row.base_score) == (pytest.approx(score), pytest.approx(base))
 
 
+def test_repeated_rows_and_ids_are_scored_by_their_own_text(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(1, "a b a b"), (1, "a b a b"), (1, "c"), (2, None), (3, "a b a b")]
+    scored = katz_scoring.katz_scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 3)
+    found = sorted((r.doc_id, r.n_tokens, round(r.score, 9)) for r in scored.collect())
+    assert [r[:2] for r in found] == [(1, 2), (1, 5), (1, 5), (2, 1), (3, 5)]
+    assert found[1] == found[2] and found[2][2] == found[4][2]
+
+
 def test_scores_without_training_rows(docs):
     from pyspark.sql import functions as F
 
