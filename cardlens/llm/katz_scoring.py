@@ -34,7 +34,7 @@ from cardlens.llm.tables import written
 
 END = np.uint64(0x5851F42D4C957F2D)
 #: The most sequences of each length that every task gets.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 18
 #: Tokens that a task counts at a time.
 FLUSH = 1 << 21
 LARGEST = 5
@@ -239,8 +239,8 @@ def _score(rows: DataFrame, model: KatzModel) -> DataFrame:
         asked = others(i + 1).select("row", key)
         found = asked.join(terms.where(F.col("n") < model.least[i]).select(key, "n", "term"), "key")
         known, base = (one, F.log10((F.col("n") + 1.0) / size)) if i == 0 else (none, F.lit(0.0))
-        sums = [F.sum(c).alias(name) for c, name in zip((none, none, known, base, F.col("term")), SUMS)]
-        scored = scored.unionByName(found.groupBy("row").agg(*sums), allowMissingColumns=True)
+        found = found.select("row", *[c.alias(name) for c, name in zip((none, none, known, base, F.col("term")), SUMS)])
+        scored = scored.unionByName(found, allowMissingColumns=True)
     return scored.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in SUMS])
 
 
