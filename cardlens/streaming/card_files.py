@@ -57,8 +57,8 @@ def files_and_lines(lines: DataFrame) -> DataFrame:
     """The line stream plus, per file name, its earliest arrival and header line.
 
     Rows carry `kind`: FILE_ROW rows hold (file_name, arrived_at = earliest
-    arrival so far, line = that delivery's line 1 or NULL); LINE_ROW rows are
-    the input lines.  In update mode a file row is emitted in every
+    arrival so far, line = that delivery's line 1 or NULL, seen = lines of that
+    file name so far); LINE_ROW rows are the input lines.  In update mode a file row is emitted in every
     micro-batch that holds lines of that file.
     """
     files = lines.groupBy("file_name").agg(
@@ -66,10 +66,15 @@ def files_and_lines(lines: DataFrame) -> DataFrame:
         F.min_by(F.when(F.col("line_no") == 1, F.col("line")), F.struct("arrived_at", "line_no")).alias(
             "line"
         ),
+        F.count(F.lit(1)).alias("seen"),
     )
     return files.select(
-        F.lit(FILE_ROW).alias("kind"), "file_name", "arrived_at", F.lit(1).alias("line_no"), "line"
-    ).unionByName(lines.select(F.lit(LINE_ROW).alias("kind"), "file_name", "arrived_at", "line_no", "line"))
+        F.lit(FILE_ROW).alias("kind"), "file_name", "arrived_at", F.lit(1).alias("line_no"), "line", "seen"
+    ).unionByName(
+        lines.select(
+            F.lit(LINE_ROW).alias("kind"), "file_name", "arrived_at", "line_no", "line", F.lit(1).cast("long").alias("seen")
+        )
+    )
 
 
 def load_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> bool:
@@ -94,19 +99,26 @@ def load_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> bool:
             .select(*earliest)
             .join(ready.select("file_name", "first_arrival"), ["file_name", "first_arrival"], "left_semi")
         )
-        released = (
-            log.read("pending", PENDING_SCHEMA)
-            .withColumn("first_arrival", F.col("arrived_at"))
-            .join(header_here, ["file_name", "first_arrival"], "left_semi")
-            .drop("first_arrival")
-        )
+        # Only files with lines in earlier micro-batches can have waiting lines; mostly there
+        # are none, and the earlier commits aren't read.
+        row_sign = F.when(F.col("kind") == FILE_ROW, F.col("seen")).otherwise(-F.col("seen"))
+        continued = batch.groupBy("file_name").agg(F.sum(row_sign).alias("earlier")).where(F.col("earlier") > 0)
+        arriving = lines
+        if not header_here.join(continued, "file_name", "left_semi").isEmpty():
+            released = (
+                log.read("pending", PENDING_SCHEMA)
+                .withColumn("first_arrival", F.col("arrived_at"))
+                .join(header_here, ["file_name", "first_arrival"], "left_semi")
+                .drop("first_arrival")
+            )
+            arriving = lines.unionByName(released)
         held = (
             lines.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
             .withColumn("first_arrival", F.col("arrived_at"))
             .join(waiting, ["file_name", "first_arrival"], "left_semi")
             .drop("first_arrival")
         )
-        outcomes = outcome_table(parse_lines(lines.unionByName(released), layouts_from_headers(ready)))
+        outcomes = outcome_table(parse_lines(arriving, layouts_from_headers(ready)))
         outputs = {"lines": outcomes}
         # Waiting lines are rare; writing them only when present keeps the pending folder small to list.
         if held.limit(1).count():

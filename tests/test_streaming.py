@@ -158,6 +158,19 @@ def test_lines_landing_before_their_header_wait_for_it(spark, scratch):
     assert sorted(rows(read_streamed_outcomes(spark, out, "rejected")), key=_key) == want_rejected
 
 
+def test_whole_deliveries_read_no_earlier_commits(spark, scratch, monkeypatch):
+    lines = made_up_lines(spark)
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    staged = lines.withColumn("piece", F.concat_ws("@", "file_name", F.col("arrived_at").cast("string")))
+    stage_in_order(staged, landing, "arrived_at", "piece")
+    read = []
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchLog, "read", lambda self, name, *_: read.append(name))
+        start_card_file_load(spark, landing, out, f"{scratch}/ck", max_files_per_trigger=1).awaitTermination()
+    assert read == []
+    assert read_streamed_outcomes(spark, out, "loaded").count() == loaded_rows(parse_card_files(lines)).count()
+
+
 def test_lines_whose_header_never_lands_are_quarantined(spark, scratch):
     lines = made_up_lines(spark).where(~((F.col("file_name") == "b.csv") & (F.col("line_no") == 1)))
     parsed = parse_card_files(lines)
