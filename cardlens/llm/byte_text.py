@@ -29,7 +29,7 @@ class Block(NamedTuple):
     bounds: np.ndarray
 
 
-def blocks(texts: pa.Array, most_bytes: int = 1 << 21) -> Iterator[Block]:
+def blocks(texts: pa.Array, most_bytes: int = 1 << 19) -> Iterator[Block]:
     """The texts in blocks of about `most_bytes`, none cut; NULL counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -54,7 +54,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def powers(base: int, size: int) -> np.ndarray:
     """1, base, base**2, ... modulo 2**64, at least `size` of them."""
-    return _powers(base, 1 << max(21, int(size).bit_length()))
+    return _powers(base, 1 << max(19, int(size).bit_length()))
 
 
 def running_hash(data: np.ndarray) -> np.ndarray:

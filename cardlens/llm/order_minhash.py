@@ -42,6 +42,8 @@ ROUNDS = 2
 SMALL = 16
 #: Of the remaining pairs, this many between the same two classes are compared before the others.
 FEW = 8
+#: Pairs of texts that a task compares at a time.
+PAIRS = 128
 LAST = np.uint64(2**64 - 1)
 
 
@@ -152,15 +154,18 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sides = []
-        for column in ("a_text", "b_text"):
-            hashes = []
-            for block in blocks(batch.column(column)):
-                own, before = words(block)
-                hashes += [own[i:j].tolist() for i, j in zip(before, before[1:])]
-            sides.append(hashes)
-        linked = pa.array([similar(a, b) for a, b in zip(*sides)], pa.bool_())
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), linked], ["a", "b", "linked"])
+        linked = []
+        # Word hashes as Python numbers take many times the text's memory, so only a few pairs have theirs at a time.
+        for start in range(0, len(batch), PAIRS):
+            sides = []
+            for column in ("a_text", "b_text"):
+                hashes = []
+                for block in blocks(batch.column(column).slice(start, PAIRS)):
+                    own, before = words(block)
+                    hashes += [own[i:j].tolist() for i, j in zip(before, before[1:])]
+                sides.append(hashes)
+            linked += [similar(a, b) for a, b in zip(*sides)]
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:

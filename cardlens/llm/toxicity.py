@@ -228,8 +228,8 @@ def toxicity(docs: DataFrame, model: Model) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = automaton(model)
         for batch in batches:
-            texts = batch.column(columns.index("text")).to_pylist()
-            x = np.array([(1.0, *features(t, found)) for t in texts]).reshape(-1, 3)
+            texts = batch.column(columns.index("text"))
+            x = np.array([(1.0, *features(t.as_py(), found)) for t in texts]).reshape(-1, 3)
             score = 1 / (1 + np.exp(-np.clip(x @ np.array(model.factors), -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*columns, "score"])
 

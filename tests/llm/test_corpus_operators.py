@@ -4,9 +4,11 @@ import functools
 import hashlib
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardlens.llm import decontamination, html_extraction, katz_scoring, order_minhash, repeated_spans, vantage_trees
@@ -68,6 +70,19 @@ def test_reordered_text_is_no_near_duplicate():
     assert not order_minhash.similar(words, words[100:] + words[:100])
 
 
+def test_comparing_a_large_batch_of_pairs_takes_little_memory():
+    """Invented texts: the word hashes of a whole batch as Python numbers would take over 40 MB."""
+    text = " ".join(invented(300, 1))
+    pairs = pa.RecordBatch.from_pydict({"a": [1] * 2000, "b": [2] * 2000, "a_text": [text] * 2000, "b_text": [text, None] * 1000})
+    next(order_minhash._compared(iter([pairs.slice(0, 2)])))  # fills the caches
+    tracemalloc.start()
+    found = next(order_minhash._compared(iter([pairs])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["linked"].to_pylist() == [True, False] * 1000
+    assert most < 24e6
+
+
 @pytest.mark.parametrize("task_links", [1 << 19, 10])
 def test_components_of_a_long_chain(spark, monkeypatch, task_links):
     monkeypatch.setattr("cardlens.llm.components.TASK_LINKS", task_links)
