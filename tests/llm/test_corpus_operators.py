@@ -3,6 +3,7 @@
 import functools
 import hashlib
 import math
+import pathlib
 import random
 import tracemalloc
 from collections import Counter, defaultdict
@@ -10,9 +11,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cardlens.llm import decontamination, html_extraction, katz_scoring, order_minhash, repeated_spans, vantage_trees
 from cardlens.llm.components import connected_components
+from cardlens.outputs import work_dir
 
 LETTERS = "abcdefghijklmnop"
 
@@ -159,6 +162,18 @@ def test_repeated_rows_and_ids_are_scored_by_their_own_text(spark):
     assert found[1] == found[2] and found[2][2] == found[4][2]
 
 
+def test_scoring_writes_less_than_a_few_times_the_texts(spark):
+    """Invented texts of mostly rare words; tables of their words and word pairs take many times the texts' own size."""
+    rng = random.Random(2)
+    rows = [(i, " ".join(str(rng.randrange(10**6)) for _ in range(500))) for i in range(1000)]
+    folder = pathlib.Path(work_dir(spark).removeprefix("file:"))
+    size = lambda: sum(p.stat().st_size for p in folder.rglob("*.parquet"))
+    before = size()
+    scores = katz_scoring.katz_scores(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2), F.col("doc_id") % 7 != 2)
+    assert scores.count() == 1000
+    assert size() - before < 3.5 * sum(len(t) for _, t in rows)
+
+
 def test_scores_without_training_rows(docs):
     from pyspark.sql import functions as F
 
