@@ -32,6 +32,8 @@ GRAM = 32
 GRAMS = LENGTH - GRAM + 1
 LAST = np.uint64(2**64 - 1)
 BLOCK_BYTES = 1 << 19
+#: Bytes of runs hashed at a time when they are compared: hashing takes many times the memory of its result.
+HASHED_BYTES = 1 << 17
 #: Runs compared in one task: about 5 MB of text and 2.5 million strings.
 GROUP_RUNS = 16_384
 #: The filter of repeated markers has this many bits (32 MB); more markers than that only let more runs through.
@@ -134,21 +136,31 @@ def _compare(group: pa.Table) -> pa.Table:
     data = np.frombuffer(pieces.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
     n = np.diff(bounds) - LENGTH + 1
-    run = np.repeat(np.arange(len(n)), n)
-    start = np.arange(len(run)) + run * (LENGTH - 1)
-    strings = substring_hash(running_hash(data), start, start + LENGTH)
-    order = np.argsort(strings, kind="stable")
-    same = strings[order][1:] == strings[order][:-1]
-    again = np.zeros(len(strings) + 2, bool)
-    again[1 + order[1:][same]] = True
-    again[1 + order[:-1][same]] = True
-    again, at = again[1:-1], start - bounds[run]
-    begins = again & np.r_[True, ~again[:-1] | (run[1:] != run[:-1])]
-    ends = again & np.r_[~again[1:] | (run[1:] != run[:-1]), True]
+    before = np.r_[0, np.cumsum(n)]  # strings of earlier runs
+    strings = np.empty(before[-1], np.uint64)
+    i = 0
+    while i < len(n):
+        j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + HASHED_BYTES, "right")) - 1)
+        start = np.arange(before[j] - before[i]) + np.repeat(np.arange(j - i), n[i:j]) * (LENGTH - 1)
+        strings[before[i] : before[j]] = substring_hash(running_hash(data[bounds[i] : bounds[j]]), start, start + LENGTH)
+        i = j
+    order = np.argsort(strings)
+    strings = strings[order]
+    same = strings[1:] == strings[:-1]
+    again = np.zeros(len(strings), bool)
+    again[order[1:][same]] = True
+    again[order[:-1][same]] = True
+    begins, ends = again.copy(), again.copy()
+    begins[1:] &= ~again[:-1]
+    ends[:-1] &= ~again[1:]
+    begins[before[:-1]] = again[before[:-1]]
+    ends[before[1:] - 1] = again[before[1:] - 1]
+    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
+    run = np.searchsorted(before, begins, "right") - 1
     return pa.table({
-        "run": group["run"].take(pa.array(run[begins])),
-        "from": pa.array(at[begins]),
-        "to": pa.array(at[ends] + LENGTH),
+        "run": group["run"].take(pa.array(run)),
+        "from": pa.array(begins - before[run]),
+        "to": pa.array(ends - before[run] + LENGTH),
     })
 
 

@@ -94,6 +94,20 @@ def test_components_of_a_long_chain(spark, monkeypatch, task_links):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
+def test_comparing_a_large_group_of_runs_takes_little_memory():
+    """Invented bytes: a million strings, of which the first and the last run share 51, far apart in the group."""
+    letters = np.random.default_rng(0).integers(97, 123, (10_000, 300), np.uint8)
+    letters[-1, 50:] = letters[0, 20:270]
+    group = pa.table({"run": range(10_000), "bytes": pa.array([r.tobytes() for r in letters], pa.binary())})
+    repeated_spans._compare(group.slice(0, 5_000))  # fills the caches
+    tracemalloc.start()
+    found = repeated_spans._compare(group)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pydict() == {"run": [0, 9_999], "from": [20, 50], "to": [270, 300]}
+    assert most < 60e6
+
+
 def test_removed_bytes_equal_brute_force(docs, texts):
     data = [(t or "").encode() for t in texts]
     n = Counter(b[i : i + 200] for b in data for i in range(len(b) - 199))
