@@ -14,7 +14,10 @@ buckets with every text that can share enough shingles with them.  To find
 these, shingles are ordered from the rarest to the most frequent.  Similar
 texts share one of their first fifth, and its place in both texts limits how
 many more they can share.  So a passage that many texts have in common brings
-none of them together.
+none of them together.  Edited copies of one text share most of it, though, and
+differ in where they were edited.  They are first compared with the least
+edited one, which joins up most of them, and the rest only where their edits
+leave enough in common.
 """
 
 from __future__ import annotations
@@ -40,6 +43,8 @@ KEPT = 3
 ROUNDS = 2
 #: Members of buckets up to this size are all compared with each other.
 SMALL = 16
+#: Numbers of 64 bits that hold, for each of as many groups of shingles, whether a text has an odd number of them.
+PARITIES = 8
 #: Of the remaining pairs, this many between the same two classes are compared before the others.
 FEW = 8
 #: Pairs of texts that a task compares at a time.
@@ -152,6 +157,26 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays(arrays, ["node", "copy", "size", "shingle"])
 
 
+def _rare_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of `_rare_shingles`, from each text's size and the shingles that others have too, the rarest first."""
+    for batch in batches:
+        node, size, shared = batch.column(0), batch.column(1).to_numpy(), batch.column(2)
+        lengths = shared.value_lengths().to_numpy()
+        text = np.repeat(np.arange(len(batch)), lengths)
+        shingle = shared.flatten().to_numpy()
+        groups = 64 * PARITIES
+        odd = np.bincount(text * groups + shingle % groups, minlength=len(batch) * groups) % 2 == 1
+        parities = np.packbits(odd.reshape(-1, groups), axis=1).view(np.int64)
+        # Shingles of one text only come before all others.
+        left = np.cumsum(lengths)[text] - np.arange(len(text))
+        rare = np.flatnonzero(left >= SIMILARITY * size[text] - 1e-6)
+        text = text[rare]
+        lists = pa.FixedSizeListArray.from_arrays(pa.array(parities[text].ravel()), PARITIES).cast(pa.list_(pa.int64()))
+        arrays = [node.take(pa.array(text)), pa.array(size[text]), pa.array((size - lengths)[text]), lists]
+        arrays += [pa.array(left[rare]), pa.array(shingle[rare])]
+        yield pa.RecordBatch.from_arrays(arrays, ["node", "size", "single", "parities", "left", "shingle"])
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = []
@@ -188,15 +213,21 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = written(joined_by_size(rows.withColumnRenamed("doc_id", "node"), members, "node", "left_semi"), "member-texts")
 
     classes = firsts.limit(0).select("node", F.col("node").alias("component"), F.lit(0.0).alias("kinship"))
-    compared = remaining = None
-    for turn in range(ROUNDS + 2):
+    compared = rare = remaining = None
+    for turn in range(ROUNDS + 3):
         if turn < ROUNDS:
             pairs = _picked_pairs(_classed(buckets, classes, "node", "component"), turn)
+        elif turn == ROUNDS:
+            buckets = _mixed_buckets(_classed(buckets, classes, "node", "component"))
+            rare = _rare_shingles(buckets.where(F.col("n") > SMALL), texts)
+            pairs = _central_pairs(_classed(rare, classes, "node", "component"))
         else:
             if remaining is None:
-                remaining = written(_remaining_pairs(_classed(buckets, classes, "node", "component"), texts), "remaining-pairs")
+                near = _small_bucket_pairs(_classed(buckets.where(F.col("n") <= SMALL), classes, "node", "component"))
+                far = _overlapping_pairs(_classed(rare, classes, "node", "component"))
+                remaining = written(near.unionByName(far).distinct(), "remaining-pairs")
             pairs = _classed(_classed(remaining, classes, "a", "a_class"), classes, "b", "b_class").where("a_class <> b_class")
-            if turn == ROUNDS:
+            if turn == ROUNDS + 1:
                 between = Window.partitionBy(F.least("a_class", "b_class"), F.greatest("a_class", "b_class"))
                 pairs = pairs.withColumn("nth", F.row_number().over(between.orderBy(F.xxhash64("a", "b")))).where(F.col("nth") <= FEW)
             pairs = pairs.select("a", "b")
@@ -239,35 +270,58 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
-def _remaining_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs (a < b) of different classes that share a bucket and can be similar."""
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """Members (band, sketch, node) of the buckets that hold several classes, and how many the bucket has."""
     members = written(members.select("band", "sketch", "node", "component").distinct(), "classed-members")
     sizes = members.groupBy("band", "sketch").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    sizes = written(sizes.where("low < high").select("band", "sketch", "n"), "mixed-buckets")
-    small = members.join(sizes.where(F.col("n") <= SMALL), ["band", "sketch"])
-    others = small.select("band", "sketch", F.col("node").alias("other"), F.col("component").alias("own"))
-    near = _ordered(small.join(others, ["band", "sketch"]).where("node < other and component <> own"))
-    large = members.join(sizes.where(F.col("n") > SMALL), ["band", "sketch"], "left_semi").select("node", "component").distinct()
-    return near.unionByName(_overlapping_pairs(written(large, "large-bucket-members"), texts)).distinct()
+    sizes = sizes.where("low < high").select("band", "sketch", "n")
+    return written(members.drop("component").join(sizes, ["band", "sketch"]), "mixed-buckets")
+
+
+def _small_bucket_pairs(members: DataFrame) -> DataFrame:
+    """All pairs (a < b) of different classes that share a bucket."""
+    others = members.select("band", "sketch", F.col("node").alias("other"), F.col("component").alias("own"))
+    return _ordered(members.join(others, ["band", "sketch"]).where("node < other and component <> own"))
 
 
-def _overlapping_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs (a < b) of different classes among `members` whose rare shingles allow a similarity of SIMILARITY."""
-    rows = joined_by_size(texts, members.select("node"), "node", "left_semi").select("node", F.xxhash64("text").alias("copy"), "text")
+def _rare_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each text of `members`: any text of a similarity of SIMILARITY shares one of them.
+
+    `left` counts a shingle and those after it, `single` those that no other
+    text has, and `parities` sums up which of the others the text has.
+    """
+    nodes = written(members.select("node").distinct(), "large-bucket-members")
+    rows = joined_by_size(texts, nodes, "node", "left_semi").select("node", F.xxhash64("text").alias("copy"), "text")
     every = written(rows.mapInArrow(_shingle_rows, "node long, copy long, size long, shingle long"), "member-shingles")
     counts = every.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     ordered = every.join(counts, "shingle").groupBy("node", "copy", "size").agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("shared"))
-    # Shingles of one text only come before all others.  `left` counts a shingle and those after it.
-    first = ordered.select("node", "size", F.size("shared").alias("shared_size"), F.posexplode("shared").alias("at", "entry"))
-    first = first.select("node", "size", (F.col("shared_size") - F.col("at")).alias("left"), F.col("entry.shingle").alias("shingle"))
-    first = written(first.where(F.col("left") >= SIMILARITY * F.col("size") - 1e-6).join(members, "node"), "rare-shingles")
+    columns = "node long, size long, single long, parities array<long>, left long, shingle long"
+    return written(ordered.select("node", "size", "shared.shingle").mapInArrow(_rare_rows, columns), "rare-shingles")
+
+
+def _central_pairs(rare: DataFrame) -> DataFrame:
+    """Pairs (a < b) of each shingle's texts and the one of them that has most in common with others."""
+    order = F.struct(-F.round(F.col("left") / F.col("size"), 2), F.xxhash64("node"))
+    row = F.struct(*[c for c in rare.columns if c != "shingle"])
+    picks = rare.groupBy("shingle").agg(F.min_by(row, order).alias("pick")).select("shingle", "pick.*")
+    return _possible_pairs(picks, rare)
+
 
-    # Most members of a shingle may be in one class: the others are compared with all, these not with each other.
-    classes = first.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+def _overlapping_pairs(rare: DataFrame) -> DataFrame:
+    """All pairs (a < b) of different classes that can have a similarity of SIMILARITY."""
+    # Most texts of a shingle may be in one class: the others are compared with all, these not with each other.
+    classes = rare.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
     classes = classes.agg(F.count("*").alias("classes"), F.max(F.struct("n", "component"))["component"].alias("main"))
-    mixed_ones = first.join(classes.where("classes > 1"), "shingle")
-    outside = mixed_ones.where("component <> main").drop("main", "classes")
-    columns = {"node": "other", "component": "own", "size": "other_size", "left": "other_left"}
-    pairs = outside.join(first.withColumnsRenamed(columns), "shingle").where("component <> own")
-    most = F.least("left", "other_left")
-    return _ordered(pairs.where(most * (1 + SIMILARITY) >= SIMILARITY * (F.col("size") + F.col("other_size")) - 1e-6))
+    outside = rare.join(classes.where("classes > 1"), "shingle").where("component <> main").drop("main", "classes")
+    return _possible_pairs(outside, rare)
+
+
+def _possible_pairs(some: DataFrame, rare: DataFrame) -> DataFrame:
+    """Pairs (a < b) of different classes that share a shingle and can have a similarity of SIMILARITY."""
+    columns = {"node": "other", "component": "own", "size": "other_size", "left": "other_left", "single": "other_single", "parities": "other_parities"}
+    both = F.col("size") + F.col("other_size")
+    shared = F.least("left", "other_left") * (1 + SIMILARITY) >= SIMILARITY * both - 1e-6
+    # A group of which one text has an odd number of shingles and the other an even one holds at least one difference.
+    odd = [F.bit_count(F.col("parities")[i].bitwiseXOR(F.col("other_parities")[i])) for i in range(PARITIES)]
+    differing = sum(odd, F.col("single") + F.col("other_single")) * (1 + SIMILARITY) <= (1 - SIMILARITY) * both + 1e-6
+    return _ordered(some.join(rare.withColumnsRenamed(columns), "shingle").where("component <> own").where(shared & differing))

@@ -67,6 +67,45 @@ def test_pairs_hidden_in_a_family_of_less_similar_texts_are_linked(spark):
     assert found == {i: i if i < 300 else (i - 300) * 10 for i in range(330)}
 
 
+def test_pairs_of_a_large_family_of_edited_copies_do_not_grow_with_its_square(spark, monkeypatch):
+    """Copies of one invented text with three words changed, most of them too different from each other."""
+    rng, base, texts = random.Random(5), invented(150, 400), []
+    for i in range(300):
+        text = list(base)
+        for at in rng.sample(range(150), 3):
+            text[at] = f"changed{i}x{at}"
+        texts.append(text)
+    frame = order_minhash.written(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), "texts")
+    made, ordered = [], order_minhash._ordered
+    monkeypatch.setattr(order_minhash, "_ordered", lambda pairs: made.append(pairs.count()) or ordered(pairs))
+    found = {r.doc_id: r.class_id for r in order_minhash.duplicate_classes(frame).collect()}
+    group = list(range(300))
+    for b in range(300):
+        for a in range(b):
+            if group[a] != group[b] and order_minhash.similar(texts[a], texts[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert found == dict(enumerate(group))
+    assert sum(made) < 300 * 50
+
+
+def test_no_similar_pair_is_ruled_out_by_its_rare_shingles(spark):
+    """Copies of one invented text with up to eight words changed, against all pairs."""
+    rng, base, texts = random.Random(6), invented(150, 500), []
+    for i in range(80):
+        text = list(base)
+        for at in rng.sample(range(150), i % 9):
+            text[at] = rng.choice(base)
+        texts.append(text)
+    frame = order_minhash.written(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "node long, text string"), "texts")
+    rare = order_minhash._rare_shingles(frame, frame).withColumn("component", F.col("node"))
+    found = {(r.a, r.b) for r in order_minhash._overlapping_pairs(rare).collect()}
+    hashes = [[hash(w) for w in t] for t in texts]
+    similar = {(a, b) for a in range(80) for b in range(a + 1, 80) if texts[a] != texts[b] and order_minhash.similar(hashes[a], hashes[b])}
+    assert similar and similar <= found
+    assert len(found) < 1.5 * len(similar)
+
+
 def test_reordered_text_is_no_near_duplicate():
     words = list(range(200))
     assert order_minhash.similar(words, words[:50] + [999] + words[51:])
