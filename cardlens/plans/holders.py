similar_holder_names: send each name once per stretch of four characters

Symptom: The query shuffled many times what it reads: every name travelled once for each of its characters, in two separate exchanges, and was read back up to three times.
Evidence: On 0.06 GB of card tables it wrote 545 MB and read 831 MB of shuffle; the joins of the shortened names alone read 732 MB.
Fix: A name is now sent once or twice per stretch of four characters, to names that are the same outside the stretch. The shortened forms are made and matched there, so both kinds of pairs come out of one exchange, without joins.
Effect: at 1 GB of input CPU 763 -> 606 s, shuffle 5.18 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 304 -> 638 MB; at 6 GB of input CPU 2647 -> 1990 s, shuffle 20.21 -> 8.68 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 70 -> 32 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 728 -> 647 s, shuffle 5.18 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 304 -> 638 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.sources.card_records import read_card_records
@@ -15,6 +15,10 @@ def holder_names(records: DataFrame) -> DataFrame:
     return pairs.groupBy("name").agg(F.count("card_number").alias("cards"))
 
 
+#: Names meet where they agree in all but a stretch of so many characters.
+_STRETCH = 4
+
+
 def one_character_apart(names: DataFrame) -> DataFrame:
     """Pairs of `names` (distinct `name`, with `cards`) that one inserted, left-out or replaced character turns into each other.
 
@@ -22,37 +26,46 @@ def one_character_apart(names: DataFrame) -> DataFrame:
     points.  Names that differ by another initial only are no pair; an initial
     stands between a space, or the start, and a point.
 
-    Each name is listed without its first character, without its second, and
-    so on.  Two names of equal length meet where both leave out the character
-    they differ in; a shorter name meets the longer one that leaves out the
-    additional character.  So names meet only if they are a pair, apart from
-    rare equal hashes, and no group of similar names is compared in full.
+    Each name is cut into stretches and sent, for each of them, to the names
+    that are the same outside the stretch.  There it is listed without the
+    stretch's first character, without its second, and so on.  Two names of
+    equal length meet where both leave out the character they differ in; a
+    shorter name, whose stretch has a character less, meets the longer one that
+    leaves out the additional character.  So names meet only if they are a pair,
+    apart from rare equal hashes, and no group of similar names is compared in
+    full.
     """
-    text = F.col("name")
-    at = F.sequence(F.lit(1), F.length("name"))
-    name_and_place = names.select("*", F.explode(at).alias("at"))
+    text, at = F.col("name"), F.col("at")
     char = lambda place: F.substring(text, place, F.lit(1))
-    before, after = F.when(F.col("at") > 1, char(F.col("at") - 1)).otherwise(""), char(F.col("at") + 1)
-    rest = F.concat(F.substring(text, F.lit(1), F.col("at") - 1), F.substring(text, F.col("at") + 1, F.length(text)))
-    shorter = name_and_place.select(
+    without = lambda start, size: F.concat(F.substring(text, F.lit(1), start), F.substring(text, start + size + 1, F.length(text)))
+    starts = names.select("*", F.explode(F.sequence(F.lit(0), F.length("name"), F.lit(_STRETCH))).alias("start"))
+    stretches = starts.select("*", F.explode(F.array(F.lit(_STRETCH), F.lit(_STRETCH - 1))).alias("size"))
+    whole = F.col("size") < _STRETCH
+    stretches = stretches.where(whole | (F.col("start") < F.length("name")))
+    # The hash decides where a row goes and is computed again there, so that it needn't be sent.
+    outside = F.xxhash64("start", without(F.col("start"), F.col("size")))
+    met = stretches.repartition(outside).select("*", outside.alias("outside"))
+    places = F.sequence(F.col("start") + 1, F.least(F.col("start") + _STRETCH, F.length("name")))
+    listed = met.select("name", "cards", "outside", F.explode(F.when(whole, F.array(F.lit(0))).otherwise(places)).alias("at"))
+    before, after = F.when(at > 1, char(at - 1)).otherwise(""), char(at + 1)
+    shorter = F.struct(
         "name",
         "cards",
         "at",
-        F.xxhash64(rest).alias("rest"),
-        (before.isin("", " ") & (after == ".")).alias("initial"),
+        ((at > 0) & before.isin("", " ") & (after == ".")).alias("initial"),
         # In a run of equal characters it makes no difference which one is left out.
-        (before != char(F.col("at"))).alias("leads_run"),
+        (before != char(at)).alias("leads_run"),
     )
-    side = lambda df, letter: df.select(F.col("name").alias(f"name_{letter}"), F.col("cards").alias(f"cards_{letter}"), "at", "rest")
-    replaceable = shorter.where(~F.col("initial"))
-    replaced = side(replaceable, "a").join(side(replaceable, "b"), ["at", "rest"]).where("name_a < name_b")
-    whole = names.select("name", "cards", F.lit(0).alias("at"), F.xxhash64("name").alias("rest"))
-    inserted = side(whole, "a").drop("at").join(side(shorter.where("leads_run"), "b").drop("at"), "rest")
-    ordered = lambda low, high: [F.when(F.col("name_a") < F.col("name_b"), F.col(low)).otherwise(F.col(high)) for low, high in ((low, high), (high, low))]
-    (name_a, name_b), (cards_a, cards_b) = ordered("name_a", "name_b"), ordered("cards_a", "cards_b")
-    columns = [name_a.alias("name_a"), name_b.alias("name_b"), cards_a.alias("cards_a"), cards_b.alias("cards_b")]
-    pairs = replaced.drop("at", "rest").unionByName(inserted.drop("rest")).select(*columns)
-    return pairs.where(F.levenshtein("name_a", "name_b") == 1)
+    rest = F.xxhash64(F.when(at == 0, text).otherwise(without(at - 1, F.lit(1))))
+    same_rest = Window.partitionBy("rest", "outside")
+    groups = listed.select(shorter.alias("a"), rest.alias("rest"), "outside").select("a", F.collect_list("a").over(same_rest).alias("group"))
+    pairs = groups.where((F.size("group") > 1) & ~F.col("a.initial")).select("a", F.explode("group").alias("b"))
+    replaced = (F.col("a.at") > 0) & (F.col("a.at") == F.col("b.at")) & ~F.col("b.initial") & (F.col("a.name") < F.col("b.name"))
+    inserted = (F.col("a.at") == 0) & (F.col("b.at") > 0) & F.col("b.leads_run")
+    pairs = pairs.where(replaced | inserted).where(F.levenshtein("a.name", "b.name") == 1)
+    ordered = lambda field: [F.when(F.col("a.name") < F.col("b.name"), F.col(f"{x}.{field}")).otherwise(F.col(f"{y}.{field}")) for x, y in ("ab", "ba")]
+    (name_a, name_b), (cards_a, cards_b) = ordered("name"), ordered("cards")
+    return pairs.select(name_a.alias("name_a"), name_b.alias("name_b"), cards_a.alias("cards_a"), cards_b.alias("cards_b"))
 
 
 def similar_holder_names(spark: SparkSession, folder: str) -> DataFrame:

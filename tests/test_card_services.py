@@ -115,6 +115,20 @@ def test_name_pairs_equal_those_of_all_comparisons(spark, names):
     assert sorted(r[:2] for r in rows(found)) == [p for p in combinations(sorted(names), 2) if differ_by_one(*p)]
 
 
+def test_long_names_meet_wherever_they_differ(spark):
+    # Names made up for the test: one with a character replaced, inserted or left out at every place, and one far from it.
+    name = "anna b. lee-smith"
+    changed = {name[:i] + c + name[j:] for i in range(len(name) + 1) for j in (i, i + 1) for c in ("", "n", "é")}
+    names = {*changed, name, "x" * 500, "x" * 499, "bob", ". lee", "b. lee", "c. lee"}
+    found = one_character_apart(spark.createDataFrame([(n, len(n)) for n in names], "name string, cards long"))
+    assert sorted(rows(found)) == [(a, b, len(a), len(b)) for a, b in combinations(sorted(names), 2) if differ_by_one(a, b)]
+
+
+def test_names_are_compared_after_a_single_exchange(spark):
+    found = one_character_apart(spark.createDataFrame([("ann", 1)], "name string, cards long"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_names_ignore_case_and_spaces_and_count_cards_once(spark):
     holders = [(1, " Ana  Silva"), (1, "ANA SILVA"), (2, "ana silva"), (None, "ana silva"), (None, "Zoë"), (3, "  "), (4, None)]
     assert sorted(rows(holder_names(spark.createDataFrame(holders, "card_number long, holder string")))) == [("ana silva", 2), ("zoë", 0)]
