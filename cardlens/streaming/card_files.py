stream_load_card_files: look for waiting lines in one pass over the batch

Symptom: Each micro-batch was searched for waiting lines and headers by several joins. Their stages read the cached batch at the same time, before it was filled, so parts of it were computed twice.
Evidence: On 0.04 GB the load read 2,975,642 rows, 232,013 of them in a second stage that computed parts of the batch again; the plan read the cache seven times and had ten exchanges.
Fix: One aggregation per file now tells whether the batch releases or holds back lines, and fills the cache before anything else reads it. The joins for such lines run only if there are any.
Effect: at 1 GB of input CPU 586 -> 563 s, shuffle 0.69 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 3.00 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1738 -> 1598 s, shuffle 4.13 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 38.73 -> 17.91 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 587 -> 671 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 8.60 -> 5.05 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -77,6 +77,31 @@ def files_and_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def headers_by_file(batch: DataFrame) -> DataFrame:
+    """Which files of a micro-batch of `files_and_lines` rows bring or lack the header of their earliest delivery.
+
+    Columns: file_name; `brings_header` if this batch has the header and earlier
+    ones had lines of the file, which may wait for it; `lacks_header` if this
+    batch has data lines whose header has yet to arrive.
+    """
+    is_file = F.col("kind") == FILE_ROW
+    is_data = (F.col("line_no") > 1) & ~is_blank_line(F.col("line"))
+    earliest = lambda rows: F.min(F.when(rows, F.col("arrived_at")))
+    # No line arrived before its file's first arrival, so the earliest one tells whether any is of that delivery.
+    files = batch.where(F.col("file_name").isNotNull()).groupBy("file_name").agg(
+        earliest(is_file).alias("first_arrival"),
+        F.bool_or(is_file & F.col("line").isNotNull()).alias("has_header"),
+        F.sum(F.when(is_file, F.col("seen")).otherwise(-F.col("seen"))).alias("seen_earlier"),
+        earliest(~is_file & (F.col("line_no") == 1)).alias("header"),
+        earliest(~is_file & is_data).alias("data"),
+    )
+    return files.select(
+        "file_name",
+        (F.col("has_header") & (F.col("seen_earlier") > 0) & (F.col("header") == F.col("first_arrival"))).alias("brings_header"),
+        (~F.col("has_header") & (F.col("data") == F.col("first_arrival"))).alias("lacks_header"),
+    )
+
+
 def load_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> bool:
     """Parse one micro-batch of `files_and_lines` rows and commit it.
 
@@ -91,20 +116,17 @@ def load_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> bool:
         )
         lines = batch.where(F.col("kind") == LINE_ROW).select(*PENDING_SCHEMA.fieldNames())
         ready = heads.where(F.col("line").isNotNull())
-        waiting = heads.where(F.col("line").isNull()).select("file_name", "first_arrival")
-        earliest = ["file_name", F.col("arrived_at").alias("first_arrival")]
-        # Files whose header line is in this batch take back their waiting lines.
-        header_here = (
-            lines.where(F.col("line_no") == 1)
-            .select(*earliest)
-            .join(ready.select("file_name", "first_arrival"), ["file_name", "first_arrival"], "left_semi")
-        )
-        # Only files with lines in earlier micro-batches can have waiting lines; mostly there
-        # are none, and the earlier commits aren't read.
-        row_sign = F.when(F.col("kind") == FILE_ROW, F.col("seen")).otherwise(-F.col("seen"))
-        continued = batch.groupBy("file_name").agg(F.sum(row_sign).alias("earlier")).where(F.col("earlier") > 0)
+        # One pass tells whether lines are released or held, and fills the cache before other stages read it.
+        # Mostly there are none, and neither the earlier commits nor the lines are searched for them.
+        found = headers_by_file(batch).agg(F.bool_or("brings_header").alias("release"), F.bool_or("lacks_header").alias("hold")).first()
         arriving = lines
-        if not header_here.join(continued, "file_name", "left_semi").isEmpty():
+        if found.release:
+            # Files whose header line is in this batch take back their waiting lines.
+            header_here = (
+                lines.where(F.col("line_no") == 1)
+                .select("file_name", F.col("arrived_at").alias("first_arrival"))
+                .join(ready.select("file_name", "first_arrival"), ["file_name", "first_arrival"], "left_semi")
+            )
             released = (
                 log.read("pending", PENDING_SCHEMA)
                 .withColumn("first_arrival", F.col("arrived_at"))
@@ -112,17 +134,17 @@ def load_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> bool:
                 .drop("first_arrival")
             )
             arriving = lines.unionByName(released)
-        held = (
-            lines.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
-            .withColumn("first_arrival", F.col("arrived_at"))
-            .join(waiting, ["file_name", "first_arrival"], "left_semi")
-            .drop("first_arrival")
-        )
         outcomes = outcome_table(parse_lines(arriving, layouts_from_headers(ready)))
         outputs = {"lines": outcomes}
         # Waiting lines are rare; writing them only when present keeps the pending folder small to list.
-        if held.limit(1).count():
-            outputs["pending"] = held
+        if found.hold:
+            waiting = heads.where(F.col("line").isNull()).select("file_name", "first_arrival")
+            outputs["pending"] = (
+                lines.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
+                .withColumn("first_arrival", F.col("arrived_at"))
+                .join(waiting, ["file_name", "first_arrival"], "left_semi")
+                .drop("first_arrival")
+            )
         return log.write(batch_id, outputs, partition_by=["outcome"])
     finally:
         batch.unpersist()

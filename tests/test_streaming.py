@@ -1,5 +1,6 @@
 """Streaming jobs over staged deliveries: several micro-batches, stops and restarts."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cardlens.streaming.aggregates import (
     start_limit_median_mode,
     start_year_extremes,
 )
-from cardlens.streaming.card_files import load_batch, read_streamed_outcomes, start_card_file_load
+from cardlens.streaming.card_files import headers_by_file, load_batch, read_streamed_outcomes, start_card_file_load
 from cardlens.functions import issue_year
 from tests.conftest import rows
 from tests.test_card_files import lines as made_up_lines
@@ -183,3 +184,23 @@ def test_lines_whose_header_never_lands_are_quarantined(spark, scratch):
     got = sorted(rows(read_streamed_outcomes(spark, out, "rejected")), key=_key)
     assert got == want
     assert any(r[0] == "b.csv" and r[3] == "header" for r in got)
+
+
+def test_one_pass_over_a_micro_batch_tells_which_headers_it_brings_or_lacks(spark, scratch):
+    # File and line rows made up for the test.
+    first, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    batch = [
+        ("file", "whole.csv", first, 1, "A", 2), ("line", "whole.csv", first, 1, "A", 1), ("line", "whole.csv", first, 2, "1", 1),
+        ("file", "again.csv", first, 1, "A", 4), ("line", "again.csv", later, 1, "A", 1), ("line", "again.csv", later, 2, "1", 1),
+        ("file", "header.csv", first, 1, "A", 2), ("line", "header.csv", first, 1, "A", 1),
+        ("file", "data.csv", first, 1, None, 2), ("line", "data.csv", first, 2, "1", 1),
+        ("file", "blank.csv", first, 1, None, 1), ("line", "blank.csv", first, 2, "", 1),
+        ("file", None, first, 1, None, 1), ("line", None, first, 2, "1", 1),
+    ]
+    spark.createDataFrame(batch, "kind string, file_name string, arrived_at timestamp, line_no int, line string, seen long").write.parquet(f"{scratch}/batch")
+    found = headers_by_file(spark.read.parquet(f"{scratch}/batch"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert {r.file_name: (bool(r.brings_header), bool(r.lacks_header)) for r in found.collect()} == {
+        "whole.csv": (False, False), "again.csv": (False, False), "header.csv": (True, False),
+        "data.csv": (False, True), "blank.csv": (False, False),
+    }
